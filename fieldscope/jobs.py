@@ -223,3 +223,7 @@ def qa_outcome_rates(spark: SparkSession, data_dir: str, start=None, end=None) -
 
 def location_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.location_ancestry(_tables(spark, data_dir))
+
+
+def classify_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return contracts.classify_products(_tables(spark, data_dir))

@@ -138,3 +138,9 @@ def contract_events(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFra
 
 def product_text_lower() -> Column:
     return F.coalesce(F.lower(product_text()), F.lit(""))
+
+
+def classify_products(t: Tables) -> DataFrame:
+    """Product class of every contract row, from its old-then-new product text."""
+    text = product_text()
+    return t.contracts.select("id", text.alias("product_text"), contract_product_class().alias("product_class"))
