@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from . import rules
 from .functions.dates import as_date
 from .operators import calendar, cash, contracts, places, quality, targets, timesheets
-from .plans import capacity, finance, journey, masons, sales
+from .plans import capacity, finance, journey, masons, nightly, sales
+from .session import scratch_path
+from .sources import loader
 from .sources.tables import Tables
 
 
@@ -227,3 +229,26 @@ def location_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.classify_products(_tables(spark, data_dir))
+
+
+def _work_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
+    """Where a job that stores tables writes them: the given folder, else under the shared checkpoint folder."""
+    return out_dir or scratch_path(spark, "fieldscope", name)
+
+
+def load_replicated_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return loader.load_replicated_tables(spark, _tables(spark, data_dir), _work_dir(spark, "load_replicated_tables", out_dir))
+
+
+def refresh_recent_months(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF, hot_months: int = 3,
+                          table_path: str | None = None) -> DataFrame:
+    path = table_path or _work_dir(spark, "territory_capacity_monthly_stored", None)
+    return nightly.refresh_recent_months(_tables(spark, data_dir), path, as_date(as_of), hot_months)
+
+
+def export_completed_value(spark: SparkSession, data_dir: str, out_dir: str | None = None, sep: str = ",") -> DataFrame:
+    return nightly.export_completed_value(_tables(spark, data_dir), _work_dir(spark, "export_completed_value", out_dir), sep)
+
+
+def nightly_build(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    return nightly.nightly_build(spark, _tables(spark, data_dir), _work_dir(spark, "nightly_build", root), as_date(as_of))
