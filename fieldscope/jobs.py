@@ -18,6 +18,7 @@ from .plans import capacity, finance, journey, masons, nightly, sales
 from .session import scratch_path
 from .sources import loader
 from .sources.tables import Tables
+from .streaming import cash_stream, change_merge, pay_stream
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -252,3 +253,15 @@ def export_completed_value(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def nightly_build(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
     return nightly.nightly_build(spark, _tables(spark, data_dir), _work_dir(spark, "nightly_build", root), as_date(as_of))
+
+
+def contracts_change_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return change_merge.contracts_change_merge(spark, data_dir, root)
+
+
+def mason_weekly_pay_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return pay_stream.mason_weekly_pay_stream(spark, data_dir, root)
+
+
+def unit_cash_daily_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return cash_stream.unit_cash_daily_stream(spark, data_dir, root)

@@ -46,7 +46,7 @@ def refresh_recent_months(
     fresh = fresh.select(*TERRITORY_CAPACITY_STORED.fieldNames())
     this_month = as_of.replace(day=1)
     hot = [add_months(this_month, -i) for i in range(hot_months)]
-    exists = sinks.path_exists(spark, f"{table_path}/_SUCCESS")
+    exists = sinks.path_exists(spark, table_path)
     return sinks.refresh_partitions(spark, fresh, table_path, "month", hot if exists else None, TERRITORY_CAPACITY_STORED)
 
 
