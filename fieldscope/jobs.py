@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from . import rules
 from .functions.dates import as_date
 from .operators import calendar, cash, contracts, places, quality, targets, timesheets
-from .plans import capacity, finance, journey, masons, nightly, sales
+from .plans import board, capacity, finance, journey, masons, nightly, sales, scorecard
 from .session import scratch_path
 from .sources import loader
 from .sources.tables import Tables
@@ -265,3 +265,28 @@ def mason_weekly_pay_stream(spark: SparkSession, data_dir: str, root: str | None
 
 def unit_cash_daily_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     return cash_stream.unit_cash_daily_stream(spark, data_dir, root)
+
+
+def customer_journey(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return board.customer_journey(_tables(spark, data_dir), as_date(as_of))
+
+
+def journey_ageing(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return board.journey_ageing(_tables(spark, data_dir), as_date(as_of))
+
+
+def journey_grid(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF, measure: str = "jobs") -> DataFrame:
+    return board.journey_grid(_tables(spark, data_dir), as_date(as_of), measure)
+
+
+def journey_worklist(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF, bucket=None, search=None,
+                     page: int = 1, page_size=None) -> DataFrame:
+    return board.journey_worklist(_tables(spark, data_dir), as_date(as_of), bucket, search, page, page_size)
+
+
+def pending_evaluations(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return board.pending_evaluations(_tables(spark, data_dir), as_date(as_of))
+
+
+def capacity_period(spark: SparkSession, data_dir: str, country=None, month=None, start=None, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return scorecard.capacity_period(_tables(spark, data_dir), country, as_date(month), as_date(start), as_date(as_of))
