@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from . import rules
 from .functions.dates import as_date
 from .operators import calendar, cash, contracts, places, quality, targets, timesheets
-from .plans import board, capacity, finance, journey, masons, nightly, sales, scorecard
+from .plans import board, capacity, finance, journey, masons, nightly, officers, sales, scorecard
 from .session import scratch_path
 from .sources import loader
 from .sources.tables import Tables
@@ -290,3 +290,23 @@ def pending_evaluations(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_
 
 def capacity_period(spark: SparkSession, data_dir: str, country=None, month=None, start=None, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
     return scorecard.capacity_period(_tables(spark, data_dir), country, as_date(month), as_date(start), as_date(as_of))
+
+
+def cso_performance_territory(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return officers.cso_performance_territory(_tables(spark, data_dir), as_date(as_of))
+
+
+def cso_performance_branch(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return officers.cso_performance_branch(_tables(spark, data_dir), as_date(as_of))
+
+
+def cso_cash_daily(spark: SparkSession, data_dir: str, since=officers.DEFAULT_CASH_SINCE, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return officers.cso_cash_daily(_tables(spark, data_dir), as_date(since), as_date(as_of))
+
+
+def cso_cash_to_date(spark: SparkSession, data_dir: str, day=None, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return officers.cso_cash_to_date(_tables(spark, data_dir), as_date(day), as_date(as_of))
+
+
+def cso_standing(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return officers.cso_standing(_tables(spark, data_dir), as_date(as_of))
