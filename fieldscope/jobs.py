@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from . import rules
 from .functions.dates import as_date
 from .operators import calendar, cash, contracts, places, quality, targets, timesheets
-from .plans import board, capacity, finance, journey, masons, nightly, officers, sales, scorecard
+from .plans import board, capacity, finance, journey, masons, nightly, officers, rosters, sales, scorecard
 from .session import scratch_path
 from .sources import loader
 from .sources.tables import Tables
@@ -310,3 +310,12 @@ def cso_cash_to_date(spark: SparkSession, data_dir: str, day=None, as_of=rules.D
 
 def cso_standing(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
     return officers.cso_standing(_tables(spark, data_dir), as_date(as_of))
+
+
+def mason_weekly_roster(spark: SparkSession, data_dir: str, level=None, name=None, week_end=None, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return rosters.mason_weekly_roster(_tables(spark, data_dir), level, name, as_date(week_end), as_date(as_of))
+
+
+def mason_period_roster(spark: SparkSession, data_dir: str, country=None, level: str = "country", name=None, start=None, end=None,
+                        weeks: str = "1234", as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return rosters.mason_period_roster(_tables(spark, data_dir), country, level, name, as_date(start), as_date(end), weeks, as_date(as_of))
