@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from . import rules
 from .functions.dates import as_date
 from .operators import calendar, cash, contracts, places, quality, targets, timesheets
-from .plans import board, capacity, finance, journey, masons, nightly, officers, rosters, sales, scorecard
+from .plans import board, capacity, finance, journey, masons, nightly, officers, rosters, sales, scorecard, weekly
 from .session import scratch_path
 from .sources import loader
 from .sources.tables import Tables
@@ -319,3 +319,11 @@ def mason_weekly_roster(spark: SparkSession, data_dir: str, level=None, name=Non
 def mason_period_roster(spark: SparkSession, data_dir: str, country=None, level: str = "country", name=None, start=None, end=None,
                         weeks: str = "1234", as_of=rules.DEFAULT_AS_OF) -> DataFrame:
     return rosters.mason_period_roster(_tables(spark, data_dir), country, level, name, as_date(start), as_date(end), weeks, as_date(as_of))
+
+
+def capacity_weekly(spark: SparkSession, data_dir: str, country=None, month=None, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return weekly.capacity_weekly(_tables(spark, data_dir), country, as_date(month), as_date(as_of))
+
+
+def focus_list(spark: SparkSession, data_dir: str, country=None, month=None, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return weekly.focus_list(_tables(spark, data_dir), country, as_date(month), as_date(as_of))
