@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from . import rules
 from .functions.dates import as_date
 from .operators import calendar, cash, contracts, places, quality, targets, timesheets
-from .plans import board, capacity, finance, journey, masons, nightly, officers, rosters, sales, scorecard, weekly
+from .plans import board, capacity, catalog, finance, journey, masons, nightly, officers, reviews, rosters, sales, scorecard, weekly
 from .session import scratch_path
 from .sources import loader
 from .sources.tables import Tables
@@ -327,3 +327,41 @@ def capacity_weekly(spark: SparkSession, data_dir: str, country=None, month=None
 
 def focus_list(spark: SparkSession, data_dir: str, country=None, month=None, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
     return weekly.focus_list(_tables(spark, data_dir), country, as_date(month), as_date(as_of))
+
+
+def attainment_trend(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF, country=None) -> DataFrame:
+    return reviews.attainment_trend(_tables(spark, data_dir), as_date(as_of), country)
+
+
+def worst_units(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF, n: int = 5) -> DataFrame:
+    return reviews.worst_units(_tables(spark, data_dir), as_date(as_of), n)
+
+
+def reconciliation_report(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return reviews.reconciliation_report(_tables(spark, data_dir), as_date(as_of))
+
+
+def qa_agreement(spark: SparkSession, data_dir: str, window_start=None) -> DataFrame:
+    return reviews.qa_agreement(_tables(spark, data_dir), as_date(window_start))
+
+
+def sql_catalog(spark: SparkSession, data_dir: str, territory=None, month=None) -> DataFrame:
+    """Publish every job as a view, then read the territory capacity view with optional parameters."""
+    published = {name: fn for name, fn in PUBLISHED.items()}
+    catalog.publish_views(spark, data_dir, published)
+    return catalog.read_with_parameters(spark, catalog.TERRITORY_MONTH_SQL, territory=territory, month=as_date(month))
+
+
+# Jobs published to SQL users by name (stored-table jobs are left out: reading them writes).
+PUBLISHED = {
+    "completed_value_daily": completed_value_daily, "country_financials": country_financials,
+    "branch_financials": branch_financials, "country_budget": country_budget,
+    "branch_capacity_targets": branch_capacity_targets, "branch_builds_monthly": branch_builds_monthly,
+    "territory_capacity_monthly": territory_capacity_monthly, "cso_headcount": cso_headcount,
+    "classify_products": classify_products, "hierarchy_bridge": hierarchy_bridge, "contract_master": contract_master,
+    "contract_events": contract_events, "timesheet_events": timesheet_events, "cash_lines": cash_lines,
+    "stock_snapshots": stock_snapshots, "capacity_period": capacity_period, "capacity_weekly": capacity_weekly,
+    "customer_journey": customer_journey, "mason_weekly_roster": mason_weekly_roster,
+    "cso_performance_territory": cso_performance_territory, "cso_performance_branch": cso_performance_branch,
+    "cso_cash_daily": cso_cash_daily, "company_kpi_monthly": company_kpi_monthly,
+}
