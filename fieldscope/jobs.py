@@ -8,6 +8,7 @@ business defaults in :mod:`fieldscope.rules`.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -232,27 +233,31 @@ def classify_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return contracts.classify_products(_tables(spark, data_dir))
 
 
-def _work_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    """Where a job that stores tables writes them: the given folder, else under the shared checkpoint folder."""
-    return out_dir or scratch_path(spark, "fieldscope", name)
+def _work_dir(spark: SparkSession, name: str, out_dir: str | None, data_dir: str) -> str:
+    """Where a job that stores tables writes them: the given folder, else a folder for this job and this
+    input under the cluster's shared checkpoint folder (so runs over different inputs never share state)."""
+    if out_dir:
+        return out_dir
+    tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
+    return scratch_path(spark, "fieldscope", name, tag)
 
 
 def load_replicated_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return loader.load_replicated_tables(spark, _tables(spark, data_dir), _work_dir(spark, "load_replicated_tables", out_dir))
+    return loader.load_replicated_tables(spark, _tables(spark, data_dir), _work_dir(spark, "load_replicated_tables", out_dir, data_dir))
 
 
 def refresh_recent_months(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF, hot_months: int = 3,
                           table_path: str | None = None) -> DataFrame:
-    path = table_path or _work_dir(spark, "territory_capacity_monthly_stored", None)
+    path = table_path or _work_dir(spark, "territory_capacity_monthly_stored", None, data_dir)
     return nightly.refresh_recent_months(_tables(spark, data_dir), path, as_date(as_of), hot_months)
 
 
 def export_completed_value(spark: SparkSession, data_dir: str, out_dir: str | None = None, sep: str = ",") -> DataFrame:
-    return nightly.export_completed_value(_tables(spark, data_dir), _work_dir(spark, "export_completed_value", out_dir), sep)
+    return nightly.export_completed_value(_tables(spark, data_dir), _work_dir(spark, "export_completed_value", out_dir, data_dir), sep)
 
 
 def nightly_build(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
-    return nightly.nightly_build(spark, _tables(spark, data_dir), _work_dir(spark, "nightly_build", root), as_date(as_of))
+    return nightly.nightly_build(spark, _tables(spark, data_dir), _work_dir(spark, "nightly_build", root, data_dir), as_date(as_of))
 
 
 def contracts_change_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
