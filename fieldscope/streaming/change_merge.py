@@ -4,7 +4,9 @@ Each micro-batch is merged into the stored state: per id the version with the
 latest ``_fivetran_synced`` wins, whether it arrives early or late; deletes are
 kept as tombstones so an older change arriving later cannot bring a deleted
 contract back.  Two different versions of one id with the same sync time are
-a feed error: both go to quarantine and the stored version stays.  State is
+a feed error: both go to quarantine and the stored version stays (when one
+of the two was already stored by an earlier batch, that stored one stays and
+the newcomer is quarantined).  State is
 bucketed by id so a batch rewrites only the buckets it touches.
 """
 
