@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from .. import rules
 from ..functions.columns import trimmed
-from ..sources.tables import Tables
+from ..sources.tables import Tables, distinct_copies
+
+# Timesheet columns the jobs read (repeated copies are removed over these).
+LINE_COLUMNS = ["id", "mason_id", "mason", "opportunity_id", "location_id", "country", "district", "territory", "status",
+                "start_date", "end_date", "amount_of_payment", "sqm", "is_deleted", "fivetran_deleted"]
 
 
 def placed_lines(t: Tables) -> DataFrame:
@@ -18,7 +22,7 @@ def placed_lines(t: Tables) -> DataFrame:
     country or unit drop.
     """
     lines = t.timesheets.filter((F.col("fivetran_deleted") == F.lit(False)) & F.col("mason_id").isNotNull())
-    lines = lines.dropDuplicates(["id"])
+    lines = distinct_copies(lines, LINE_COLUMNS)
     loc = t.locations.select(F.col("id").alias("_loc_id"), trimmed("branch_c").alias("_loc_branch"))
     lines = lines.join(F.broadcast(loc), F.col("location_id") == F.col("_loc_id"), "left")
     unit = F.when(F.col("country") == rules.RWANDA, trimmed("territory")).otherwise(
@@ -64,4 +68,4 @@ def approved_lines(t: Tables) -> DataFrame:
         & F.col("mason_id").isNotNull()
         & F.col("end_date").isNotNull()
     )
-    return df.dropDuplicates(["id"])
+    return distinct_copies(df, LINE_COLUMNS)

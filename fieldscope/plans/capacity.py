@@ -25,8 +25,8 @@ from ..operators.cash import cash_lines
 from ..operators.contracts import events_from_jobs, job_frame, live_stage
 from ..operators.places import with_place
 from ..operators.targets import hierarchy_bridge
-from ..operators.timesheets import timesheet_events
-from ..sources.tables import Tables, live_contracts, not_true
+from ..operators.timesheets import LINE_COLUMNS, timesheet_events
+from ..sources.tables import Tables, distinct_copies, live_contracts, not_true
 
 
 def territory_capacity_monthly(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
@@ -52,7 +52,7 @@ def territory_capacity_monthly(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF)
     ts = t.timesheets.filter(
         not_true("fivetran_deleted") & not_true("is_deleted")
         & (F.col("country") == rules.RWANDA) & F.col("mason_id").isNotNull() & F.col("end_date").isNotNull()
-    ).dropDuplicates(["id"])
+    ).transform(lambda df: distinct_copies(df, LINE_COLUMNS))
     ts = ts.select(F.trunc("end_date", "month").alias("month"), trimmed("territory").alias("territory"), "mason_id", "sqm")
     masons = ts.filter(F.col("territory").isNotNull()).groupBy("month", "territory").agg(
         F.count_distinct("mason_id").alias("masons_active"),
@@ -116,7 +116,7 @@ def mason_headcount_levels(t: Tables) -> DataFrame:
     lines = t.timesheets.filter(
         (F.col("country") == rules.RWANDA) & F.col("mason_id").isNotNull() & F.col("end_date").isNotNull()
         & not_true("fivetran_deleted") & not_true("is_deleted")
-    ).dropDuplicates(["id"])
+    ).transform(lambda df: distinct_copies(df, LINE_COLUMNS))
     levels = F.array(
         F.struct(F.lit("territory").alias("level"), trimmed("territory").alias("name")),
         F.struct(F.lit("district").alias("level"), trimmed("district").alias("name")),

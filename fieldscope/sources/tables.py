@@ -125,4 +125,17 @@ def timesheet_lines(t: Tables, *, strict_flags: bool = False) -> DataFrame:
         df = df.filter(is_false("fivetran_deleted") & is_false("is_deleted"))
     else:
         df = df.filter(not_true("fivetran_deleted") & not_true("is_deleted"))
-    return df.dropDuplicates(["id"])
+    return distinct_copies(df)
+
+
+def distinct_copies(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Drop repeated copies of timesheet lines.
+
+    Lines that share an id are exact copies, so removing copies is a plain
+    ``distinct`` over the columns a job needs (``id`` always kept).  Unlike a
+    keep-one-per-id deduplication, it runs as a hash aggregate on the keys,
+    with no sort and no per-column ``first``.
+    """
+    if columns is not None:
+        df = df.select("id", *[c for c in columns if c != "id"])
+    return df.distinct()
