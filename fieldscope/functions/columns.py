@@ -48,3 +48,12 @@ def null_if_before(c: Column | str, floor: Column | str) -> Column:
     """The date, or null when it precedes ``floor`` (a null floor keeps it)."""
     x, f = col(c), col(floor)
     return F.when(f.isNotNull() & (x < f), F.lit(None).cast("date")).otherwise(x)
+
+
+def rounded_sum(c: Column | str, digits: int = 0) -> Column:
+    """Sum rounded to ``digits``, taken over decimals so the result does not depend on summation order.
+
+    Each value is first fixed to six decimals, the sum is exact, then rounded
+    half away from zero and returned as a double.
+    """
+    return F.round(F.sum(col(c).cast("decimal(28,6)")), digits).cast("double")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from .. import rules
-from ..functions.columns import floor_at_zero, safe_div, trimmed
+from ..functions.columns import floor_at_zero, rounded_sum, safe_div, trimmed
 from ..functions.products import product_text
 from ..operators.calendar import month_week_calendar, place_in_calendar, with_week
 from ..operators.cash import cash_lines
@@ -46,7 +46,7 @@ def territory_capacity_monthly(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF)
         F.col("place_territory").alias("territory"),
     ).agg(
         F.count(F.lit(1)).alias("builds_completed"),
-        F.round(F.sum(F.coalesce(F.col("total_square_meters_c"), F.lit(0.0)) * weight)).alias("sqme_built"),
+        rounded_sum(F.coalesce(F.col("total_square_meters_c"), F.lit(0.0)) * weight).alias("sqme_built"),
         F.min("place_district").alias("district"),
     )
     ts = t.timesheets.filter(
@@ -56,7 +56,7 @@ def territory_capacity_monthly(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF)
     ts = ts.select(F.trunc("end_date", "month").alias("month"), trimmed("territory").alias("territory"), "mason_id", "sqm")
     masons = ts.filter(F.col("territory").isNotNull()).groupBy("month", "territory").agg(
         F.count_distinct("mason_id").alias("masons_active"),
-        F.round(F.sum("sqm")).alias("mason_sqm"),
+        rounded_sum("sqm").alias("mason_sqm"),
     )
     df = builds.join(masons, ["month", "territory"], "full_outer").filter(F.col("month") <= F.lit(last_month))
     tt = t.territory_targets.select(

@@ -16,7 +16,7 @@ from pyspark.sql import Window
 
 from .. import rules
 from ..functions import dates
-from ..functions.columns import null_if_before, safe_div, trimmed
+from ..functions.columns import null_if_before, rounded_sum, safe_div, trimmed
 from ..functions.products import contract_product_class, product_text
 from ..operators.contracts import live_stage, without_contractors
 from ..operators.places import branch_for_builds, with_place
@@ -90,9 +90,9 @@ def cso_performance_territory(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF)
     sold, coll = F.col("sales_month") == F.col("month"), F.col("coll_month") == F.col("month")
     acty = act.groupBy("cso_id", "month").agg(
         F.count_if(sold & F.col("is_phase1")).alias("contracts_sold"),
-        F.round(F.sum(F.when(sold, F.col("sqme")).otherwise(0.0)), 1).alias("sqme_sold"),
+        rounded_sum(F.when(sold, F.col("sqme")).otherwise(0.0), 1).alias("sqme_sold"),
         F.count_if(coll & F.col("is_phase1")).alias("contracts_collected"),
-        F.round(F.sum(F.when(coll, F.col("sqme")).otherwise(0.0)), 1).alias("sqme_collected"),
+        rounded_sum(F.when(coll, F.col("sqme")).otherwise(0.0), 1).alias("sqme_collected"),
         F.count_if(sold & F.col("sqm_missing")).alias("sold_missing_sqm"),
     )
     terr = _top(act, ["cso_id", "month"], "territory")
@@ -185,7 +185,7 @@ def cso_performance_branch(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) ->
     sc, p1, paint = F.col("scored"), F.col("p1"), (F.col("product") == "Paint") & ~F.col("donated")
 
     def rsum(cond: Column, v: str, digits: int = 1) -> Column:
-        return F.round(F.sum(F.when(cond, F.col(v)).otherwise(0.0)), digits)
+        return rounded_sum(F.when(cond, F.col(v)).otherwise(0.0), digits)
 
     acty = act.groupBy("cso_id", "month").agg(
         F.min("country").alias("country"),
