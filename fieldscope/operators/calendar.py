@@ -62,3 +62,18 @@ def with_week(df: DataFrame, date_col: str) -> DataFrame:
 def place_in_calendar(df: DataFrame, calendar: DataFrame, date_col: str, how: str = "inner") -> DataFrame:
     """Equi-join facts to the calendar week containing ``date_col`` (calendar is tiny: broadcast)."""
     return with_week(df, date_col).join(F.broadcast(calendar), ["month", "week_no"], how)
+
+
+def complete_weeks(start: _dt.date, end: _dt.date | None, as_of: _dt.date) -> list[tuple[_dt.date, int, _dt.date, _dt.date]]:
+    """Complete business weeks ``(month, week_no, week_start, week_end)`` in order, from the parameters alone."""
+    end = end or as_of
+    month, last = dates.first_of_month(start), dates.first_of_month(end)
+    out = []
+    while month <= last:
+        for w in range(1, 5):
+            ws = month + _dt.timedelta(days=7 * (w - 1))
+            we = dates.last_of_month(month) if w == 4 else month + _dt.timedelta(days=7 * w - 1)
+            if we < as_of:
+                out.append((month, w, ws, we))
+        month = dates.add_months(month, 1)
+    return out

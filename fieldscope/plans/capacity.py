@@ -20,7 +20,7 @@ from pyspark.sql import Window
 from .. import rules
 from ..functions.columns import floor_at_zero, rounded_sum, safe_div, trimmed
 from ..functions.products import product_text
-from ..operators.calendar import month_week_calendar, place_in_calendar, with_week
+from ..operators.calendar import complete_weeks, month_week_calendar, place_in_calendar, with_week
 from ..operators.cash import cash_lines
 from ..operators.contracts import events_from_jobs, job_frame, live_stage
 from ..operators.places import with_place
@@ -41,14 +41,15 @@ def territory_capacity_monthly(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF)
     )
     text = F.lower(product_text())
     weight = F.when(text.isNull() | text.contains("floor"), F.lit(rules.FLOOR_WEIGHT)).otherwise(F.lit(rules.OTHER_WEIGHT))
-    builds = c.groupBy(
-        F.trunc("date_associated_project_completed_c", "month").alias("month"),
-        F.col("place_territory").alias("territory"),
-    ).agg(
+    month = F.trunc("date_associated_project_completed_c", "month").alias("month")
+    builds = c.groupBy(month, F.col("place_territory").alias("territory")).agg(
         F.count(F.lit(1)).alias("builds_completed"),
         rounded_sum(F.coalesce(F.col("total_square_meters_c"), F.lit(0.0)) * weight).alias("sqme_built"),
-        F.min("place_district").alias("district"),
     )
+    # Alphabetically first village district: reduce to distinct names first (hash), then take the minimum.
+    districts = c.groupBy(month, F.col("place_territory").alias("territory"), F.col("place_district").alias("district")).count()
+    districts = districts.groupBy("month", "territory").agg(F.min("district").alias("district"))
+    builds = builds.join(districts, ["month", "territory"], "left")
     ts = t.timesheets.filter(
         not_true("fivetran_deleted") & not_true("is_deleted")
         & (F.col("country") == rules.RWANDA) & F.col("mason_id").isNotNull() & F.col("end_date").isNotNull()
@@ -200,9 +201,9 @@ def weekly_flow_totals(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) -> Data
 
 
 def numbered_complete_weeks(t: Tables, start, end, as_of) -> DataFrame:
-    """Complete business weeks numbered in order of week_start (a few hundred rows at most)."""
-    cal = month_week_calendar(t.spark, start, end, as_of).filter("complete")
-    return cal.select("month", "week_no", "week_start", (F.row_number().over(Window.orderBy("week_start")) - 1).alias("idx"))
+    """Complete business weeks numbered in order of week_start (a few hundred rows at most, from the parameters)."""
+    rows = [(m, w, ws, i) for i, (m, w, ws, _) in enumerate(complete_weeks(start, end, as_of))]
+    return t.spark.createDataFrame(rows, "month date, week_no long, week_start date, idx int")
 
 
 def rolling_distinct_masons(
@@ -229,8 +230,11 @@ def rolling_distinct_masons(
         F.count_if((F.col("block") == "prev") & (F.col("kind") == "ts")).alias("working_prev_4w"),
         F.count_if((F.col("block") == "prev") & (F.col("kind") == "pay")).alias("paid_prev_4w"),
     )
-    countries = ev.select("country").distinct()
-    grid = countries.crossJoin(F.broadcast(weeks.select(F.col("idx").alias("w"), "week_start")))
+    # Every country with facts × every complete week: each country row carries the (parameter-derived)
+    # week list inline, so no join is needed to build the grid.
+    week_list = F.array(*[F.struct(F.lit(i).alias("w"), F.lit(ws).alias("week_start"))
+                          for i, (_, _, ws, _) in enumerate(complete_weeks(start, end, as_of))])
+    grid = ev.select("country").distinct().select("country", F.inline(week_list))
     df = grid.join(counts, ["country", "w"], "left").fillna(0, subset=["working_4w", "paid_4w", "working_prev_4w", "paid_prev_4w"])
     full_prev = F.col("w") >= 7
     return df.select(

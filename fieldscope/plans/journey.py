@@ -173,9 +173,9 @@ def journey_position_as_of(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) ->
     ).filter(F.col("as_of_date").isNotNull())
     deltas = deltas.groupBy("as_of_date", F.col("position").alias("step_no")).agg(F.sum("delta").alias("delta"))
     spark = t.spark
-    grid = spark.createDataFrame([(d,) for d in snaps], "as_of_date date").crossJoin(
-        spark.createDataFrame([(i + 1, name) for i, name in enumerate(JOURNEY_STEPS)], "step_no long, step string")
-    )
+    # Snapshot dates × steps: a grid derived from the parameters alone (a few hundred rows).
+    grid = spark.createDataFrame(
+        [(d, i + 1, name) for d in snaps for i, name in enumerate(JOURNEY_STEPS)], "as_of_date date, step_no long, step string")
     df = grid.join(deltas, ["as_of_date", "step_no"], "left").fillna(0, subset=["delta"])
     run = Window.partitionBy("step_no").orderBy("as_of_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     df = df.withColumn("jobs", F.sum("delta").over(run).cast("long"))

@@ -46,9 +46,11 @@ def cso_headcount(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame
         F.struct(F.lit("country").alias("level"), F.lit(rules.RWANDA).alias("name"), F.lit(None).cast("string").alias("parent")),
     )
     df = presence.select("cso_id", "month", "current_staff", F.inline(levels)).filter(F.col("name").isNotNull())
-    return df.groupBy("level", "name", "month", "current_staff").agg(
-        F.min("parent").alias("parent"), F.count_distinct("cso_id").alias("csos")
-    ).select("level", "name", "parent", "month", "current_staff", "csos")
+    keys = ["level", "name", "month", "current_staff"]
+    csos = df.select(*keys, "cso_id").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("csos"))
+    # Alphabetically first parent: distinct names first (hash), then the minimum over few rows.
+    parents = df.select(*keys, "parent").distinct().groupBy(*keys).agg(F.min("parent").alias("parent"))
+    return csos.join(parents, keys).select("level", "name", "parent", "month", "current_staff", "csos")
 
 
 def _top_by_count(df: DataFrame, keys: list[str], item: str, count: str) -> DataFrame:
