@@ -59,7 +59,9 @@ def upsert_partitions(batch: DataFrame, table_path: str, keys: list[str], partit
     """
     from ..sources.sinks import path_exists
 
+    # Compute the micro-batch once: it is read again below, and recomputing it would re-read stream state.
     batch = batch.persist()
+    batch.count()
     try:
         if path_exists(spark, table_path):
             touched = batch.select(partition_col).distinct()
