@@ -25,25 +25,12 @@ def safe_div(num: Column | str, den: Column | str) -> Column:
     return F.try_divide(col(num), F.nullif(col(den), F.lit(0)))
 
 
-def strict_greatest(*cols: Column | str) -> Column:
-    """``greatest`` that is null when any input is null (Spark's skips nulls)."""
-    cs = [col(c) for c in cols]
-    cond = cs[0].isNull()
-    for c in cs[1:]:
-        cond = cond | c.isNull()
-    return F.when(cond, F.lit(None)).otherwise(F.greatest(*cs))
-
-
 def floor_at_zero(c: Column | str) -> Column:
     """max(c, 0), null when c is null."""
     x = col(c)
     return F.when(x.isNull(), F.lit(None)).otherwise(F.greatest(x, F.lit(0.0)))
 
 
-def not_after(c: Column | str, as_of) -> Column:
-    return col(c) <= F.lit(as_of)
-
-
 def null_if_before(c: Column | str, floor: Column | str) -> Column:
     """The date, or null when it precedes ``floor`` (a null floor keeps it)."""
     x, f = col(c), col(floor)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .. import rules
 from ..functions.products import contract_product_class
-from ..sources.tables import Tables, live_contracts, live_instalments, live_plans
+from ..sources.tables import Tables, live_contracts, live_plans
 from .contracts import without_contractors
 from .places import with_place
 

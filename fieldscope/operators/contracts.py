@@ -136,10 +136,6 @@ def contract_events(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFra
     return ev.select("contract_id", "kind", "event_date", "person_id", "country", "unit", "product_class", "phase", "scored_sqme")
 
 
-def product_text_lower() -> Column:
-    return F.coalesce(F.lower(product_text()), F.lit(""))
-
-
 def classify_products(t: Tables) -> DataFrame:
     """Product class of every contract row, from its old-then-new product text."""
     text = product_text()

@@ -65,9 +65,6 @@ NIGHTLY_STEPS = (
     "country_financials", "branch_financials", "refresh_recent_months",
 )
 
-NIGHTLY_COLUMNS = "table_name string, rows_written bigint, as_of date"
-
-
 def _step_marker(root: str, step: str, as_of: _dt.date) -> str:
     return f"{root}/_steps/{as_of.isoformat()}/{step}"
 

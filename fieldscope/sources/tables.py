@@ -114,20 +114,6 @@ def live_qa_checks(t: Tables) -> DataFrame:
     return t.qa_checks.filter(is_false("_fivetran_deleted") & not_true("is_deleted"))
 
 
-def timesheet_lines(t: Tables, *, strict_flags: bool = False) -> DataFrame:
-    """Timesheet lines with repeated copies of a line id removed.
-
-    With ``strict_flags`` both delete flags must be exactly false; otherwise a
-    null flag counts as false.
-    """
-    df = t.timesheets
-    if strict_flags:
-        df = df.filter(is_false("fivetran_deleted") & is_false("is_deleted"))
-    else:
-        df = df.filter(not_true("fivetran_deleted") & not_true("is_deleted"))
-    return distinct_copies(df)
-
-
 def distinct_copies(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Drop repeated copies of timesheet lines.
 
