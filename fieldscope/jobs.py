@@ -370,3 +370,11 @@ PUBLISHED = {
     "cso_performance_territory": cso_performance_territory, "cso_performance_branch": cso_performance_branch,
     "cso_cash_daily": cso_cash_daily, "company_kpi_monthly": company_kpi_monthly,
 }
+
+
+def quality_monthly(spark: SparkSession, data_dir: str, window_start=None) -> DataFrame:
+    return capacity.quality_monthly(_tables(spark, data_dir), as_date(window_start))
+
+
+def productive_masons_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capacity.productive_masons_monthly(_tables(spark, data_dir))

@@ -23,10 +23,13 @@ from ..functions.products import product_text
 from ..operators.calendar import complete_weeks, month_week_calendar, place_in_calendar, with_week
 from ..operators.cash import cash_lines
 from ..operators.contracts import events_from_jobs, job_frame, live_stage
+from ..functions.dates import wednesdays_in_month
 from ..operators.places import with_place
+from ..operators.quality import qa_first_pass
 from ..operators.targets import hierarchy_bridge
 from ..operators.timesheets import LINE_COLUMNS, timesheet_events
 from ..sources.tables import Tables, distinct_copies, live_contracts, not_true
+from .masons import weekly_bar
 
 
 def territory_capacity_monthly(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
@@ -260,3 +263,42 @@ def territory_attainment_rank(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF)
         "month", "territory", "attainment", "rank",
         F.when(F.add_months(prev_month, 1) == F.col("month"), prev_rank - F.col("rank")).cast("long").alias("movement"),
     )
+
+
+def quality_monthly(t: Tables, window_start: _dt.date | None = None) -> DataFrame:
+    """QA first-pass quality per country, unit and month of the first check.
+
+    A job is measured once, in the month of its earliest first check; it passes
+    when every first check of the compaction, screed and prior-paint stages
+    passed.  The rate is passed over measured (a ratio of sums).
+    """
+    jobs = qa_first_pass(t, window_start)
+    places = with_place(live_contracts(t).select("id", "umudugudu_c"), t, "umudugudu_c").select(
+        F.col("id").alias("contract_id"), F.col("place_country").alias("country"), F.col("place_unit").alias("unit"))
+    df = jobs.join(places, "contract_id", "left")
+    out = df.groupBy("country", "unit", F.trunc("first_check_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("jobs_measured"), F.count_if("passed").alias("jobs_passed"))
+    return out.select("*", (F.col("jobs_passed") / F.col("jobs_measured")).alias("pass_rate"))
+
+
+def productive_masons_monthly(t: Tables) -> DataFrame:
+    """Masons paid and productive per country, unit and month of end date.
+
+    Productive: approved pay in the month at least the country's weekly bar
+    times the Wednesdays in the month.  People are counted per unit and per
+    country (a mason paid in two units counts once in the country row).
+    """
+    pay = timesheet_events(t).filter(F.col("kind") == "pay").withColumn("month", F.trunc("event_date", "month"))
+    levels = F.array(
+        F.struct(F.lit("unit").alias("level"), F.col("unit").alias("name")),
+        F.struct(F.lit("country").alias("level"), F.col("country").alias("name")),
+    )
+    per_person = pay.select("country", "month", "mason_id", "amount", F.inline(levels)).groupBy(
+        "country", "level", "name", "month", "mason_id").agg(F.sum("amount").alias("pay"))
+    bar = weekly_bar() * wednesdays_in_month("month")
+    out = per_person.groupBy("country", "level", "name", "month").agg(
+        F.count(F.lit(1)).alias("masons_paid"),
+        F.count_if(F.col("pay") >= bar).alias("masons_productive"),
+        F.sum("pay").alias("approved_pay"),
+    )
+    return out.select("*", (F.col("masons_productive") / F.col("masons_paid")).alias("pct_productive"))

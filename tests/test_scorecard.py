@@ -60,3 +60,24 @@ def test_period_labels_and_sets(spark, sf_tiny):
     assert keys["1234"]["period_label"] == "September 2026" and keys["1234"]["is_whole_month"]
     assert keys["13"]["period_label"] == "W1+W3 of September 2026"
     assert keys["4"]["period_end"] == dt.date(2026, 9, 30)
+
+
+def test_quality_monthly_counts_each_job_once(spark, sf_tiny):
+    from fieldscope.operators.quality import qa_first_pass
+    t = Tables(spark, sf_tiny)
+    q = capacity.quality_monthly(t).agg(F.sum("jobs_measured").alias("m"), F.sum("jobs_passed").alias("p")).first()
+    jobs = qa_first_pass(t).agg(F.count(F.lit(1)).alias("m"), F.count_if("passed").alias("p")).first()
+    assert (q["m"], q["p"]) == (jobs["m"], jobs["p"])
+
+
+def test_productive_masons_country_rows_are_distinct(spark, sf_tiny):
+    t = Tables(spark, sf_tiny)
+    rows = capacity.productive_masons_monthly(t).collect()
+    units = {}
+    for r in rows:
+        if r["level"] == "unit":
+            units.setdefault((r["country"], r["month"]), []).append(r["masons_paid"])
+    for r in rows:
+        if r["level"] == "country":
+            parts = units[(r["country"], r["month"])]
+            assert max(parts) <= r["masons_paid"] <= sum(parts)
