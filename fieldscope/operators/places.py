@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import rules
 from ..functions.columns import trimmed
+from ..session import checkpointed
 from ..sources.tables import Tables
 
 
@@ -100,7 +101,7 @@ def location_ancestry(t: Tables, max_steps: int | None = None) -> DataFrame:
             "id", F.col("nxt").alias("cur"), F.col("_psector").alias("nxt"), (F.col("depth") + 1).alias("depth"),
             F.concat("path", F.array("nxt")).alias("path"), "status",
         )
-        state = state.checkpoint() if step % 8 == 7 else state
+        state = checkpointed(state) if step % 8 == 7 else state
         step += 1
         if state.isEmpty():
             break

@@ -33,26 +33,38 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder.
+    """Return the shared folder for checkpoints and stored state, making sure checkpoints go there.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
-    is.  Only when it is unset (a local session) is a fresh scratch folder made.
+    is.  Only when it is unset (a local session, as in tests) is a scratch
+    folder made, once per process.
     """
+    global _LOCAL_SCRATCH
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
-    folder = tempfile.mkdtemp(prefix="fieldscope-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    if _LOCAL_SCRATCH is None:
+        _LOCAL_SCRATCH = tempfile.mkdtemp(prefix="fieldscope-ckpt-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(_LOCAL_SCRATCH)
+    return _LOCAL_SCRATCH
+
+
+_LOCAL_SCRATCH: str | None = None
 
 
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for tables a job writes to cut lineage or keep state."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
-    return root.rstrip("/")
+    return ensure_checkpoint_dir(spark).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(scratch_root(spark), *parts)
+
+
+def checkpointed(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint in the session's shared checkpoint folder."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from ..session import checkpointed
 from . import schemas
 from .tables import Tables
 
@@ -59,7 +60,7 @@ def load_replicated_tables(spark: SparkSession, t: Tables, out_dir: str) -> Data
     for name in schemas.TABLE_SCHEMAS:
         raw = t.table(name)
         read = raw.agg(F.count(F.lit(1)).alias("n"), F.count_if(_deleted(raw)).alias("d")).first()
-        tagged = tag_rows(raw, name in schemas.KEYED_TABLES).checkpoint()
+        tagged = checkpointed(tag_rows(raw, name in schemas.KEYED_TABLES))
         cols = raw.columns
         tagged.filter(F.col("_status") == "live").select(*cols).write.mode("overwrite").parquet(f"{out_dir}/live/{name}.parquet")
         tagged.filter(F.col("_status") != "live").select(*cols, F.col("_status").alias("reason")).write.mode(

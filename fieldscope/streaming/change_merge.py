@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from ..session import checkpointed
 from ..sources import schemas
 from ..sources.sinks import path_exists
 from .feeds import read_feed, run_available, state_root
@@ -51,7 +52,7 @@ def merge_changes(spark: SparkSession, changes: DataFrame, state_path: str, quar
     ok = ok.unionByName(stored_clash)
     latest = Window.partitionBy("id").orderBy(F.col("_fivetran_synced").desc(), F.col("_stored").desc())
     state = ok.withColumn("_rn", F.row_number().over(latest)).filter(F.col("_rn") == 1)
-    state = state.select(*CONTRACT_COLUMNS, "_bucket").checkpoint()
+    state = checkpointed(state.select(*CONTRACT_COLUMNS, "_bucket"))
     clash = clash.filter(~F.col("_stored")).select(*CONTRACT_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
     (clash.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(quarantine_path))

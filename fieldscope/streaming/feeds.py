@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import scratch_path
+from ..session import checkpointed, scratch_path
 from ..sources import schemas
 
 
@@ -71,7 +71,7 @@ def upsert_partitions(batch: DataFrame, table_path: str, keys: list[str], partit
         else:
             merged = batch
         # Cut lineage from the table being overwritten before writing it.
-        merged = merged.checkpoint()
+        merged = checkpointed(merged)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(table_path))
     finally:
