@@ -81,3 +81,23 @@ def test_productive_masons_country_rows_are_distinct(spark, sf_tiny):
         if r["level"] == "country":
             parts = units[(r["country"], r["month"])]
             assert max(parts) <= r["masons_paid"] <= sum(parts)
+
+
+def test_weekly_four_week_sums_cross_month_ends(spark, sf_tiny):
+    from collections import defaultdict
+    from fieldscope.plans import weekly
+    t = Tables(spark, sf_tiny)
+    rows = weekly.capacity_weekly(t, "Rwanda", dt.date(2026, 9, 1), dt.date(2026, 10, 15)).filter(
+        F.col("is_single_week") & F.col("is_complete_week")).select(
+        "level", "name", "week_start", "contracts_built", "built_4w", "built_prev_4w", "weeks_4w", "focus_as_of", "week_end").collect()
+    by_place = defaultdict(list)
+    for r in rows:
+        by_place[(r["level"], r["name"])].append(r)
+    for series in by_place.values():
+        series.sort(key=lambda r: r["week_start"])
+        for i, r in enumerate(series):
+            assert r["focus_as_of"] == r["week_end"]
+            assert r["built_4w"] == sum(x["contracts_built"] for x in series[max(i - 3, 0):i + 1])
+            assert r["weeks_4w"] == min(i + 1, 4)
+            prev = series[max(i - 7, 0):max(i - 3, 0)]
+            assert (r["built_prev_4w"] or 0) == sum(x["contracts_built"] for x in prev)
