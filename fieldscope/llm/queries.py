@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldscope.llm import quality_ledger
+from fieldscope.llm import bpe_text, language_id, quality_ledger, simhash_dedup, token_files, vector_search
+from fieldscope.llm.url_filter import UrlRule, judge_urls
+from fieldscope.llm.word_codec import tokenizer_file
+from fieldscope.session import scratch_root
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,3 +27,50 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         quality_ledger.fails_policy(base).alias("base_failed"),
         (~quality_ledger.fails_policy(newest)).alias("kept"),
         "fail_bits")
+
+
+def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's ids as equal-length sequences and read them back: place, length and checksum."""
+    folder = f"{scratch_root(spark)}/token-files-{uuid.uuid4().hex}"
+    manifest = token_files.write_token_files(
+        _table(spark, data_dir, "documents"), folder, tokenizer_file(), end_id=2)
+    return token_files.token_checksums(manifest)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best inner products for every fiftieth embedding among all others."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return vector_search.top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    return bpe_text.round_trip_digests(_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them and marked where held out."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out")
+    counts = language_id.train(docs.where(~F.coalesce(held_out, F.lit(False))))
+    return language_id.predict_language(docs.select("doc_id", held_out, "text"), counts, keep=("doc_id", "held_out"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and near-duplicate group."""
+    groups = simhash_dedup.near_duplicate_groups(_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+PAGE_RULES = (
+    UrlRule("allow", "com"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL: rules first, then trees learned from the pages that rules decide."""
+    return judge_urls(_table(spark, data_dir, "pages"), PAGE_RULES)

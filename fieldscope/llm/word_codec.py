@@ -62,6 +62,8 @@ class WordTable:
     """Distinct words with their ids as little-endian unsigned 32-bit integers, filled as new words turn up."""
 
     def __init__(self, path: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
