@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldscope.llm import bpe_text, language_id, quality_ledger, simhash_dedup, token_files, vector_search
+from fieldscope.llm import bpe_text, language_id, line_dedup, quality_ledger, simhash_dedup, source_mixing, token_files, vector_search
 from fieldscope.llm.url_filter import UrlRule, judge_urls
 from fieldscope.llm.word_codec import tokenizer_file
 from fieldscope.session import scratch_root
@@ -29,6 +29,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "fail_bits")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slot of every document in a mix that draws on each source by the square root of its size."""
+    return source_mixing.mix(_table(spark, data_dir, "documents")).select("doc_id", "source", *source_mixing.ADDED)
+
+
 def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's ids as equal-length sequences and read them back: place, length and checksum."""
     folder = f"{scratch_root(spark)}/token-files-{uuid.uuid4().hex}"
@@ -56,6 +61,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.predict_language(docs.select("doc_id", held_out, "text"), counts, keep=("doc_id", "held_out"))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that stood earlier in the corpus, give or take two edits."""
+    return line_dedup.dedup_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and near-duplicate group."""
     groups = simhash_dedup.near_duplicate_groups(_table(spark, data_dir, "documents"))
