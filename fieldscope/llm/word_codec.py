@@ -1,7 +1,7 @@
 """Byte-level BPE through a table of distinct words.
 
-A text is cut into words wherever a single space is followed by a visible character: the tokenizer always starts
-a new piece there, so the ids of a text are the ids of its words in order.  Each distinct word is encoded once and
+A text is cut into words before every space that a visible character follows, and around single line breaks: the
+tokenizer always starts a new piece there, so the ids of a text are the ids of its words in order.  Each distinct word is encoded once and
 looked up by position afterwards; ids are decoded through a table from id to piece.
 """
 
@@ -15,12 +15,12 @@ from functools import lru_cache
 import numpy as np
 
 # Words kept by a worker before it starts a new table, which bounds its memory at any size of corpus.
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 1_500_000
 # Longer words are rare and unlikely to come back; they are encoded but not kept.
 KEPT_WORD_CHARS = 64
 
 _CUT = re.compile(r"(?= \S)")
-_SPACE_BEFORE_SPACE = re.compile(r" (?=\s|\Z)")
+_WIDE_SPACE = re.compile(r"\s\s")
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -29,12 +29,17 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
 
 
 def split_words(text: str) -> list[str]:
-    """Cut a text before every space that a visible character follows; joined, the words give the text again."""
-    if _SPACE_BEFORE_SPACE.search(text):
+    """Cut a text where the tokenizer always starts a new piece; joined, the words give the text again."""
+    if not text or text[0].isspace() or text[-1].isspace() or _WIDE_SPACE.search(text):
         return [word for word in _CUT.split(text) if word]
-    first, *rest = text.split(" ")
-    words = [" " + word for word in rest]
-    return [first, *words] if first else words
+    words: list[str] = []
+    for line in text.split("\n"):
+        first, *rest = line.split(" ")
+        words.append(first)
+        words += [" " + word for word in rest]
+        words.append("\n")
+    del words[-1]
+    return words
 
 
 def _byte_of_char() -> dict[str, int]:
