@@ -35,13 +35,15 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _in_parts(batches):
             encoded = word_table(tokenizer_path).encode(part.column(1).to_pylist())
-            offsets = np.cumsum([0, *(len(ids) // 4 for ids in encoded)]).astype(np.int32)
-            ids = pa.array(np.frombuffer(b"".join(encoded), "<u4").astype(np.int32))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(offsets, ids)],
-                                             names=["doc", "ids"])
+            yield pa.RecordBatch.from_arrays([part.column(0), _id_lists(encoded)], names=["doc", "ids"])
     return _renamed(docs, run, "ids array<int>", id_col, text_col)
 
 
+def _id_lists(encoded: list[bytes]) -> pa.ListArray:
+    offsets = np.cumsum([0, *(len(ids) // 4 for ids in encoded)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+
+
 def decode(encoded: DataFrame, tokenizer_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """Per row its id and ``text``, special tokens included; bytes that are no UTF-8 become U+FFFD."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +70,7 @@ def _piece_table(path: str) -> tuple[list[bytes], list[bytes]]:
 
 def round_trip_digests(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
-    """Per row its id, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
+    """Per row its id, ``ids``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
 
     The first digest is taken over the decimal ids joined by commas, the second over the text decoded from the ids.
     """
@@ -76,13 +78,14 @@ def round_trip_digests(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_
         pieces, digits = _piece_table(tokenizer_path)
         for part in _in_parts(batches):
             rows = []
-            for raw in word_table(tokenizer_path).encode(part.column(1).to_pylist()):
+            encoded = word_table(tokenizer_path).encode(part.column(1).to_pylist())
+            for raw in encoded:
                 ids = np.frombuffer(raw, "<u4").tolist()
                 decoded = b"".join(map(pieces.__getitem__, ids)).decode(errors="replace").encode()
                 rows.append((len(ids), hashlib.sha256(b"".join(map(digits.__getitem__, ids))[:-1]).hexdigest(),
                              hashlib.sha256(decoded).hexdigest()))
             lengths, ids_digests, text_digests = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(lengths, pa.int64()), pa.array(ids_digests, pa.string()),
-                 pa.array(text_digests, pa.string())], names=["doc", "n_tokens", "ids_sha256", "decoded_sha256"])
-    return _renamed(docs, run, "n_tokens long, ids_sha256 string, decoded_sha256 string", id_col, text_col)
+                [part.column(0), _id_lists(encoded), pa.array(lengths, pa.int64()), pa.array(ids_digests, pa.string()),
+                 pa.array(text_digests, pa.string())], names=["doc", "ids", "n_tokens", "ids_sha256", "decoded_sha256"])
+    return _renamed(docs, run, "ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string", id_col, text_col)

@@ -19,8 +19,10 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 UNDETERMINED = "und"
+PREDICTED = ("lang_pred", "score")
 # Labelled documents counted per language, in expectation; the model stops improving long before.
 TRAINING_DOCS = 1500
 _PAD = b"\n\n\n"
@@ -135,15 +137,15 @@ def _code_lengths(model) -> _CodeLengths:
     return _CodeLengths(model.value)
 
 
-def _predict_batches(model):
+def _predict_batches(model, text_at: int, kept: list[int]):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths = _code_lengths(model) if len(model.value) else None
         for batch in batches:
-            found = [_predict(lengths, text.as_py()) for text in batch.column(batch.num_columns - 1)]
+            found = [_predict(lengths, text.as_py()) for text in batch.column(text_at)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array([lang for lang, _ in found], pa.string()),
+                [*(batch.column(k) for k in kept), pa.array([lang for lang, _ in found], pa.string()),
                  pa.array([score for _, score in found], pa.float64())],
-                names=[*batch.schema.names[:-1], "lang_pred", "score"])
+                names=[*(batch.schema.names[k] for k in kept), *PREDICTED])
     return predict
 
 
@@ -157,9 +159,15 @@ def _predict(lengths: _CodeLengths | None, text: str | None) -> tuple[str, float
 
 def predict_language(docs: DataFrame, counts: pd.DataFrame, keep: tuple[str, ...] = ("doc_id",),
                      text_col: str = "text") -> DataFrame:
-    """The kept columns with ``lang_pred`` and ``score``, the share of the best language among all code lengths."""
+    """The kept columns with ``lang_pred`` and ``score``, the share of the best language among all code lengths.
+
+    Kept columns of these two names are replaced.
+    """
     # The counts come from a bounded sample, so they can be sent to every executor.
     model = docs.sparkSession.sparkContext.broadcast(counts)
-    chosen = docs.select(*keep, F.col(text_col).alias("_text"))
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields[:-1])
-    return chosen.mapInArrow(_predict_batches(model), f"{kept}, lang_pred string, score double")
+    kept = [name for name in keep if name not in PREDICTED]
+    chosen = docs.select(*kept, *([] if text_col in kept else [text_col]))
+    schema = T.StructType([*(chosen.schema[name] for name in kept), T.StructField("lang_pred", T.StringType()),
+                           T.StructField("score", T.DoubleType())])
+    run = _predict_batches(model, chosen.columns.index(text_col), list(range(len(kept))))
+    return chosen.mapInArrow(run, schema)

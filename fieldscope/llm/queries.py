@@ -7,7 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldscope.llm import bpe_text, language_id, line_dedup, quality_ledger, simhash_dedup, source_mixing, token_files, vector_search
+from fieldscope.llm import (
+    bpe_text, language_id, line_dedup, quality_ledger, repeated_passages, simhash_dedup,
+    source_mixing, token_files, vector_search,
+)
 from fieldscope.llm.url_filter import UrlRule, judge_urls
 from fieldscope.llm.word_codec import tokenizer_file
 from fieldscope.session import scratch_root
@@ -50,7 +53,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    return bpe_text.round_trip_digests(_table(spark, data_dir, "documents"), tokenizer_file())
+    return bpe_text.round_trip_digests(_table(spark, data_dir, "documents"), tokenizer_file()).drop("ids")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +75,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def unrepeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without its repeated strings of 400 bytes."""
+    kept = repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 PAGE_RULES = (
     UrlRule("allow", "com"),
     UrlRule("block", "example.com", "/en/"),

@@ -129,3 +129,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     smallest = linked.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = linked.join(smallest, "root").select("fingerprint", "component_id")
     return rows.join(groups, "fingerprint").select(F.col("doc").alias(id_col), "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without near duplicates: of each group, the one with the smallest id stays.
+
+    Rows with the same id stay or go together; a null id counts as one.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
+    chosen = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.struct(id_col).alias("_own")).distinct()
+    return docs.withColumn("_own", F.struct(id_col)).join(chosen, "_own", "left_semi").select(*docs.columns)
