@@ -1,7 +1,8 @@
 """Runnable jobs: one function per published result, taking ``(spark, data_dir)``.
 
-Each function reads the input tables under ``data_dir`` and returns a lazy
-DataFrame; nothing is collected.  Optional keyword parameters default to the
+Each function reads the input tables under ``data_dir`` and returns a
+DataFrame.  Most are lazy; those that store tables, the scorecards and the board
+summaries run part of their work while the DataFrame is built.  Optional keyword parameters default to the
 business defaults in :mod:`fieldscope.rules`.
 """
 
@@ -17,7 +18,7 @@ from .functions.dates import as_date
 from .operators import calendar, cash, contracts, places, quality, targets, timesheets
 from .plans import board, capacity, catalog, finance, journey, masons, nightly, officers, reviews, rosters, sales, scorecard, weekly
 from .session import scratch_path
-from .sources import loader
+from .sources import loader, stored
 from .sources.tables import Tables
 from .streaming import cash_stream, change_merge, pay_stream
 
@@ -26,16 +27,21 @@ def _tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
+def _published(df: DataFrame, name: str, data_dir: str) -> DataFrame:
+    """Store a result whole under the name that readers query, replacing the previous one."""
+    return stored.publish(df, _work_dir(df.sparkSession, f"tables/{name}", None, data_dir), name)
+
+
 def completed_value_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.completed_value_daily(_tables(spark, data_dir))
 
 
 def country_financials(spark: SparkSession, data_dir: str, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
-    return finance.country_financials(_tables(spark, data_dir), as_date(as_of))
+    return _published(finance.country_financials(_tables(spark, data_dir), as_date(as_of)), "country_financials", data_dir)
 
 
 def branch_financials(spark: SparkSession, data_dir: str, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
-    return finance.branch_financials(_tables(spark, data_dir), as_date(as_of))
+    return _published(finance.branch_financials(_tables(spark, data_dir), as_date(as_of)), "branch_financials", data_dir)
 
 
 def cost_to_serve_vs_budget(spark: SparkSession, data_dir: str, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
@@ -55,11 +61,11 @@ def classification_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_budget(spark: SparkSession, data_dir: str, year: int = 2026) -> DataFrame:
-    return targets.country_budget(_tables(spark, data_dir), year)
+    return _published(targets.country_budget(_tables(spark, data_dir), year), "country_budget", data_dir)
 
 
 def branch_capacity_targets(spark: SparkSession, data_dir: str, year: int = 2026) -> DataFrame:
-    return targets.branch_capacity_targets(_tables(spark, data_dir), year)
+    return _published(targets.branch_capacity_targets(_tables(spark, data_dir), year), "branch_capacity_targets", data_dir)
 
 
 def branch_monthly_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +94,7 @@ def hierarchy_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return contracts.contract_master(_tables(spark, data_dir))
+    return _published(contracts.contract_master(_tables(spark, data_dir)), "contract_master", data_dir)
 
 
 def contract_events(spark: SparkSession, data_dir: str, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
@@ -210,7 +216,11 @@ def journey_position_as_of(spark: SparkSession, data_dir: str, as_of=rules.DEFAU
 
 
 def contract_date_anomalies(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
-    return journey.contract_date_anomalies(_tables(spark, data_dir), as_date(as_of))
+    """Store the findings, and apart from them the contracts to clean up (``contracts_to_clean``)."""
+    t = _tables(spark, data_dir)
+    findings = _published(journey.contract_date_anomalies(t, as_date(as_of)), "contract_date_anomalies", data_dir)
+    _published(journey.contracts_to_clean(t, findings), "contracts_to_clean", data_dir)
+    return findings
 
 
 def backlog_months_of_work(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
@@ -350,31 +360,21 @@ def qa_agreement(spark: SparkSession, data_dir: str, window_start=None) -> DataF
     return reviews.qa_agreement(_tables(spark, data_dir), as_date(window_start))
 
 
-def sql_catalog(spark: SparkSession, data_dir: str, territory=None, month=None) -> DataFrame:
-    """Publish every job as a view, then read the territory capacity view with optional parameters."""
-    published = {name: fn for name, fn in PUBLISHED.items()}
-    catalog.publish_views(spark, data_dir, published)
-    return catalog.read_with_parameters(spark, catalog.TERRITORY_MONTH_SQL, territory=territory, month=as_date(month))
-
-
-# Jobs published to SQL users by name (stored-table jobs are left out: reading them writes).
-PUBLISHED = {
-    "completed_value_daily": completed_value_daily, "country_financials": country_financials,
-    "branch_financials": branch_financials, "country_budget": country_budget,
-    "branch_capacity_targets": branch_capacity_targets, "branch_builds_monthly": branch_builds_monthly,
-    "territory_capacity_monthly": territory_capacity_monthly, "cso_headcount": cso_headcount,
-    "classify_products": classify_products, "hierarchy_bridge": hierarchy_bridge, "contract_master": contract_master,
-    "contract_events": contract_events, "timesheet_events": timesheet_events, "cash_lines": cash_lines,
-    "stock_snapshots": stock_snapshots, "capacity_period": capacity_period, "capacity_weekly": capacity_weekly,
-    "customer_journey": customer_journey, "mason_weekly_roster": mason_weekly_roster,
-    "cso_performance_territory": cso_performance_territory, "cso_performance_branch": cso_performance_branch,
-    "cso_cash_daily": cso_cash_daily, "company_kpi_monthly": company_kpi_monthly,
-}
-
-
 def quality_monthly(spark: SparkSession, data_dir: str, window_start=None) -> DataFrame:
     return capacity.quality_monthly(_tables(spark, data_dir), as_date(window_start))
 
 
 def productive_masons_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.productive_masons_monthly(_tables(spark, data_dir))
+
+
+def sql_catalog(spark: SparkSession, data_dir: str, territory=None, month=None) -> DataFrame:
+    """Read the territory capacity job by its SQL name; see :func:`fieldscope.plans.catalog.query_jobs`."""
+    return catalog.query_jobs(spark, data_dir, PUBLISHED, catalog.TERRITORY_MONTH_SQL, territory=territory, month=as_date(month))
+
+
+# Every job of this module, under its own name.
+PUBLISHED = {
+    name: job for name, job in list(globals().items())
+    if getattr(job, "__module__", None) == __name__ and not name.startswith("_") and name != "sql_catalog"
+}

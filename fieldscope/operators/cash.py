@@ -39,17 +39,17 @@ def valid_instalments(instalments: DataFrame, as_of: _dt.date | None) -> DataFra
     return df
 
 
-def place_instalments(instalments: DataFrame, t: Tables) -> DataFrame:
-    """Join instalments through their plan to a cash contract; rows with no unit drop."""
+def place_instalments(instalments: DataFrame, t: Tables, with_unplaced: bool = False) -> DataFrame:
+    """Join instalments through their plan to a cash contract; rows with no unit drop unless ``with_unplaced``."""
     plans = live_plans(t).select(F.col("id").alias("plan_id"), F.col("opportunity_c").alias("plan_contract"))
     df = instalments.join(plans, F.col("payment_c") == F.col("plan_id"), "inner")
     df = df.join(cash_contracts(t), F.col("plan_contract") == F.col("contract_id"), "inner")
-    return df.filter(F.col("unit").isNotNull())
+    return df if with_unplaced else df.filter(F.col("unit").isNotNull())
 
 
-def cash_lines(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+def cash_lines(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF, with_unplaced: bool = False) -> DataFrame:
     """Each valid cash instalment with its contract, country, unit, day and amount."""
-    df = place_instalments(valid_instalments(t.instalments, as_of), t)
+    df = place_instalments(valid_instalments(t.instalments, as_of), t, with_unplaced)
     return df.select(
         F.col("id").alias("instalment_id"),
         "contract_id",

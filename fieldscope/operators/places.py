@@ -7,7 +7,7 @@ Units: a territory in Rwanda, a branch in Uganda and Kenya.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules
@@ -51,6 +51,26 @@ def with_place(df: DataFrame, t: Tables, key: str, how: str = "left") -> DataFra
     return df.join(places, df[key] == places["place_id"], how).drop("place_id")
 
 
+# Where rows go whose place is none of the managed units; it counts in its country's totals.
+UNASSIGNED = "Unassigned"
+
+
+def unit_key(unit: Column | str) -> Column:
+    """A unit's name for comparison: trimmed, without a closing ``Branch``, in lower case."""
+    return F.lower(F.trim(F.regexp_replace(unit, r"(?i)\s*\bbranch\s*$", "")))
+
+
+def in_managed_units(df: DataFrame, units: DataFrame) -> DataFrame:
+    """Replace ``unit`` as typed by the managed unit of (country, unit) that it stands for, else UNASSIGNED.
+
+    The managed units come from the fixed-size target tables, so they are broadcast.
+    """
+    known = units.groupBy(F.col("country").alias("_country"), unit_key("unit").alias("_key")).agg(
+        F.min("unit").alias("_managed"))
+    matched = df.join(F.broadcast(known), (F.col("country") == F.col("_country")) & (unit_key("unit") == F.col("_key")), "left")
+    return matched.withColumn("unit", F.coalesce("_managed", F.lit(UNASSIGNED))).drop("_country", "_key", "_managed")
+
+
 def branch_for_builds(t: Tables) -> DataFrame:
     """Branch of each location as the branch build report reads it.
 
@@ -68,7 +88,7 @@ def branch_for_builds(t: Tables) -> DataFrame:
     )
 
 
-def location_ancestry(t: Tables, max_steps: int | None = None) -> DataFrame:
+def location_ancestry(t: Tables) -> DataFrame:
     """Resolve every place to its top ancestor through parent links.
 
     Walks all chains together, one parent step per join of the (fixed-size)
@@ -85,8 +105,7 @@ def location_ancestry(t: Tables, max_steps: int | None = None) -> DataFrame:
     )
     done = None
     step = 0
-    limit = max_steps if max_steps is not None else 1_000_000
-    while step <= limit:
+    while True:
         active = state.filter(F.col("status").isNull())
         probe = active.join(parents, F.col("nxt") == F.col("_pid"), "left")
         status = (

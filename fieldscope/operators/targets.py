@@ -116,6 +116,8 @@ def reallocate_targets(
     if not pool:
         return tt
     recipients = list(recipients or [])
+    if len(recipients) != len(shares):
+        raise ValueError(f"{len(recipients)} recipients but {len(shares)} shares")
     involved = list(pool) + recipients
     moved = (F.col("month") >= F.lit(since)) & F.col("territory").isin(*involved)
     kept = tt.filter(~moved)
@@ -133,7 +135,7 @@ def reallocate_targets(
     )
     share_rows = F.array(*[
         F.struct(F.lit(name).alias("territory"), F.lit(float(share)).alias("share"))
-        for name, share in zip(recipients, shares)
+        for name, share in zip(recipients, shares, strict=True)
     ])
     split = pooled.select("*", F.inline(share_rows)).select(
         "territory", "month", "district", "manager",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,23 +16,34 @@ from ..sources.tables import Tables, distinct_copies
 LINE_COLUMNS = ["id", "mason_id", "mason", "opportunity_id", "location_id", "country", "district", "territory", "status",
                 "start_date", "end_date", "amount_of_payment", "sqm", "is_deleted", "fivetran_deleted"]
 
+# Those of them that work and pay facts need.
+EVENT_COLUMNS = ["id", "mason_id", "status", "start_date", "end_date", "amount_of_payment", "is_deleted"]
+
 
-def placed_lines(t: Tables) -> DataFrame:
+def placed_lines(
+    t: Tables, columns: Sequence[str] = LINE_COLUMNS, since: _dt.date | None = None, with_unplaced: bool = False,
+) -> DataFrame:
     """Lines kept by replication (a null flag drops), with a mason, each id once, placed in a unit.
 
+    Only ``columns`` and those the placing needs are read.  With ``since``, lines that start and end before it are
+    left out in the scan.
+
     unit: Rwanda, the line's trimmed territory; elsewhere the trimmed branch of
     the line's location, else the line's trimmed district.  Lines with no
-    country or unit drop.
+    country drop, and so do lines with no unit unless ``with_unplaced``.
     """
     lines = t.timesheets.filter((F.col("fivetran_deleted") == F.lit(False)) & F.col("mason_id").isNotNull())
-    lines = distinct_copies(lines, LINE_COLUMNS)
+    if since is not None:
+        lines = lines.filter((F.col("start_date") >= F.lit(since)) | (F.col("end_date") >= F.lit(since)))
+    lines = distinct_copies(lines, sorted({*columns, "location_id", "country", "district", "territory"}))
     loc = t.locations.select(F.col("id").alias("_loc_id"), trimmed("branch_c").alias("_loc_branch"))
     lines = lines.join(F.broadcast(loc), F.col("location_id") == F.col("_loc_id"), "left")
     unit = F.when(F.col("country") == rules.RWANDA, trimmed("territory")).otherwise(
         F.coalesce(F.col("_loc_branch"), trimmed("district"))
     )
     lines = lines.withColumn("unit", unit)
-    return lines.filter(F.col("country").isNotNull() & F.col("unit").isNotNull()).drop("_loc_id", "_loc_branch")
+    placed = F.col("country").isNotNull() & (F.lit(with_unplaced) | F.col("unit").isNotNull())
+    return lines.filter(placed).drop("_loc_id", "_loc_branch")
 
 
 def events_from_lines(lines: DataFrame) -> DataFrame:
@@ -56,7 +70,7 @@ def events_from_lines(lines: DataFrame) -> DataFrame:
 
 def timesheet_events(t: Tables) -> DataFrame:
     """Placed work (``ts``) and pay (``pay``) facts, one row per line id and kind."""
-    return events_from_lines(placed_lines(t))
+    return events_from_lines(placed_lines(t, EVENT_COLUMNS))
 
 
 def approved_lines(t: Tables) -> DataFrame:

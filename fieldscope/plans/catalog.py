@@ -1,12 +1,13 @@
-"""Publishing every job to SQL users under a stable view name.
+"""Jobs for SQL users: every job is a view under its own name.
 
-Each job becomes a temporary view over its lazy DataFrame (nothing runs
-until a query reads it), the product classifier becomes a SQL function, and
-parameterised reads use named parameters where a null means "all".
+A view is made when a query first names it, so publishing a hundred jobs costs
+nothing.  The product classifier is a SQL function, and queries can take named
+parameters where a null means "all".
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.products import register_sql_function
 
 
-def publish_views(spark: SparkSession, data_dir: str, jobs: dict[str, Callable[[SparkSession, str], DataFrame]]) -> list[str]:
-    """Register ``jobs`` (name → function of (spark, data_dir)) as temporary views; return the names."""
-    for name, job in jobs.items():
-        job(spark, data_dir).createOrReplaceTempView(name)
+def query_jobs(spark: SparkSession, data_dir: str, jobs: dict[str, Callable[[SparkSession, str], DataFrame]],
+               sql: str, **params) -> DataFrame:
+    """Run SQL over the jobs that it names (name: function of (spark, data_dir)), with named parameters."""
     register_sql_function(spark)
-    return sorted(jobs)
+    for name in sorted(jobs.keys() & set(re.findall(r"\w+", sql))):
+        jobs[name](spark, data_dir).createOrReplaceTempView(name)
+    return spark.sql(sql, args=params)
 
 
 # A parameterised read as SQL users write it: a null parameter means every value.
@@ -29,8 +31,3 @@ FROM territory_capacity_monthly
 WHERE (:territory IS NULL OR territory = :territory)
   AND (:month IS NULL OR month = :month)
 """
-
-
-def read_with_parameters(spark: SparkSession, sql: str, **params) -> DataFrame:
-    """Run published-view SQL with named parameters (``None`` means all)."""
-    return spark.sql(sql, args=params)

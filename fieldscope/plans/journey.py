@@ -221,6 +221,11 @@ def contract_date_anomalies(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) ->
     return df.filter("_hit").select("contract_id", "finding", "finding_date")
 
 
+def contracts_to_clean(t: Tables, findings: DataFrame) -> DataFrame:
+    """The contracts that have any of the findings, as stored, for cleanup."""
+    return t.contracts.join(findings.select(F.col("contract_id").alias("id")).distinct(), "id", "left_semi")
+
+
 def backlog_months_of_work(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """Per unit: collected jobs waiting to be built and months of work at the recent build rate."""
     c = live_contracts(t).filter((F.col("phase_c") == "1") & live_stage())

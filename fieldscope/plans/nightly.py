@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from .. import rules
 from ..functions.dates import add_months
 from ..operators.contracts import contract_master
 from ..operators.targets import branch_capacity_targets, country_budget
-from ..sources import sinks
-from ..sources.loader import load_replicated_tables
+from ..sources import sinks, stored
+from ..sources.loader import load_replicated_tables, loaded_folder
 from ..sources.tables import Tables
 from .capacity import territory_capacity_monthly
 from .finance import branch_financials, completed_value_daily, country_financials
@@ -37,7 +38,7 @@ def refresh_recent_months(
 
     Hot months are ``as_of``'s month and the ``hot_months - 1`` before it.
     Their partitions are replaced whole; older partitions stay as stored.
-    Without a stored table, every month is computed.  Rows written by the run
+    Until a first run has finished, every month is computed.  Rows written by the run
     carry its start time in ``built_at``.
     """
     spark = t.spark
@@ -46,8 +47,9 @@ def refresh_recent_months(
     fresh = fresh.select(*TERRITORY_CAPACITY_STORED.fieldNames())
     this_month = as_of.replace(day=1)
     hot = [add_months(this_month, -i) for i in range(hot_months)]
-    exists = sinks.path_exists(spark, table_path)
-    return sinks.refresh_partitions(spark, fresh, table_path, "month", hot if exists else None, TERRITORY_CAPACITY_STORED)
+    first_run = stored.manifest(spark, table_path) is None
+    stored.replace_partitions(fresh, table_path, F.col("month"), None if first_run else hot)
+    return stored.read_table(spark, table_path, TERRITORY_CAPACITY_STORED)
 
 
 def export_completed_value(t: Tables, out_dir: str, sep: str = ",") -> DataFrame:
@@ -65,6 +67,9 @@ NIGHTLY_STEPS = (
     "country_financials", "branch_financials", "refresh_recent_months",
 )
 
+STEP_ROWS = "table_name string, rows_written bigint"
+
+
 def _step_marker(root: str, step: str, as_of: _dt.date) -> str:
     return f"{root}/_steps/{as_of.isoformat()}/{step}"
 
@@ -76,29 +81,29 @@ def nightly_build(spark: SparkSession, raw: Tables, root: str, as_of: _dt.date =
     the same ``as_of`` skips finished steps and starts at the first
     unfinished one; each stored table is published whole.
     """
-    version = as_of.isoformat()
-    live = Tables(spark, f"{root}/loaded/live")
     builders = {
-        "contract_master": lambda: contract_master(live),
-        "country_budget": lambda: country_budget(live, as_of.year),
-        "branch_capacity_targets": lambda: branch_capacity_targets(live, as_of.year),
-        "country_financials": lambda: country_financials(live, as_of),
-        "branch_financials": lambda: branch_financials(live, as_of),
+        "contract_master": lambda live: contract_master(live),
+        "country_budget": lambda live: country_budget(live, as_of.year),
+        "branch_capacity_targets": lambda live: branch_capacity_targets(live, as_of.year),
+        "country_financials": lambda live: country_financials(live, as_of),
+        "branch_financials": lambda live: branch_financials(live, as_of),
     }
     for step in NIGHTLY_STEPS:
         marker = _step_marker(root, step, as_of)
-        if sinks.path_exists(spark, f"{marker}/_SUCCESS"):
+        if stored.manifest(spark, marker) is not None:
             continue
         if step == "load_replicated_tables":
             counts = load_replicated_tables(spark, raw, f"{root}/loaded")
             rows = [("live_" + r["table_name"], r["rows_live"]) for r in counts.collect()]
-        elif step == "refresh_recent_months":
+            stored.replace_table(spark.createDataFrame(rows, STEP_ROWS).coalesce(1), marker)
+            continue
+        live = Tables(spark, f"{loaded_folder(spark, f'{root}/loaded')}/live")
+        if step == "refresh_recent_months":
             table = refresh_recent_months(live, f"{root}/stored/territory_capacity_monthly", as_of)
             rows = [(step, table.count())]
         else:
-            path = sinks.publish_table(spark, builders[step](), f"{root}/stored", step, version)
-            rows = [(step, spark.read.parquet(path).count())]
-        spark.createDataFrame(rows, "table_name string, rows_written bigint").coalesce(1).write.mode("overwrite").json(marker)
-    markers = [_step_marker(root, s, as_of) for s in NIGHTLY_STEPS]
-    done = spark.read.schema("table_name string, rows_written bigint").json(markers)
+            rows = [(step, stored.publish(builders[step](live), f"{root}/stored/{step}", step).count())]
+        stored.replace_table(spark.createDataFrame(rows, STEP_ROWS).coalesce(1), marker)
+    steps = (stored.read_table(spark, _step_marker(root, s, as_of)) for s in NIGHTLY_STEPS)
+    done = reduce(DataFrame.unionAll, steps)
     return done.select("table_name", "rows_written", F.lit(as_of).alias("as_of"))

@@ -19,7 +19,7 @@ from ..functions import dates
 from ..functions.columns import null_if_before, rounded_sum, safe_div, trimmed
 from ..functions.products import contract_product_class, product_text
 from ..operators.contracts import live_stage, without_contractors
-from ..operators.places import branch_for_builds, with_place
+from ..operators.places import branch_for_builds, unit_key, with_place
 from ..operators.targets import branch_monthly_targets, budget_long
 from ..sources.tables import Tables, live_contracts, live_instalments, live_plans
 from .sales import commission_events
@@ -221,9 +221,10 @@ def cso_performance_branch(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) ->
     month_days, days = _tenure(F.col("month"), F.col("hire_date"), as_of)
     df = df.withColumns({"month_days": month_days, "days_available": days})
     df = df.withColumn("tenure_ratio", F.least(F.col("days_available") / F.col("month_days"), F.lit(1.0)))
-    tg = branch_monthly_targets(t).select(F.col("country").alias("_tc"), F.col("branch").alias("_tb"), F.col("month").alias("_tm"),
-                                          "build_target", "sqme_target")
-    df = df.join(F.broadcast(tg), (F.col("country") == F.col("_tc")) & (F.col("branch") == F.col("_tb")) & (F.col("month") == F.col("_tm")), "left")
+    tg = branch_monthly_targets(t).groupBy(
+        F.col("country").alias("_tc"), unit_key("branch").alias("_tb"), F.col("month").alias("_tm")).agg(
+        F.max("build_target").alias("build_target"), F.max("sqme_target").alias("sqme_target"))
+    df = df.join(F.broadcast(tg), (F.col("country") == F.col("_tc")) & (unit_key("branch") == F.col("_tb")) & (F.col("month") == F.col("_tm")), "left")
     est = F.when(F.col("country") == rules.UGANDA, rules.CSO_ESTABLISHMENT[rules.UGANDA]).when(
         F.col("country") == rules.KENYA, rules.CSO_ESTABLISHMENT[rules.KENYA])
     df = df.withColumns({"establishment": est, "has_targets": F.col("_tb").isNotNull(), "target_month": F.col("month")})
@@ -301,8 +302,8 @@ def cso_cash_daily(t: Tables, since: _dt.date = DEFAULT_CASH_SINCE, as_of: _dt.d
     names = t.staff.select(F.col("id").alias("_sid"), F.col("name").alias("cso_name"))
     daily = daily.join(names, F.col("cso_id") == F.col("_sid"), "left").withColumn("month", F.trunc("day", "month"))
     rev = budget_long(t).filter((F.col("metric") == "revenue") & F.col("branch").isNotNull()).groupBy(
-        F.col("country").alias("_rc"), F.col("branch").alias("_rb"), F.col("month").alias("_rm")).agg(F.sum("value").alias("revenue_target"))
-    daily = daily.join(F.broadcast(rev), (F.col("country") == F.col("_rc")) & (F.col("unit") == F.col("_rb")) & (F.col("month") == F.col("_rm")), "left")
+        F.col("country").alias("_rc"), unit_key("branch").alias("_rb"), F.col("month").alias("_rm")).agg(F.sum("value").alias("revenue_target"))
+    daily = daily.join(F.broadcast(rev), (F.col("country") == F.col("_rc")) & (unit_key("unit") == F.col("_rb")) & (F.col("month") == F.col("_rm")), "left")
     per_unit = F.when(F.col("country") == rules.RWANDA, rules.CSO_ESTABLISHMENT[rules.RWANDA]).when(
         F.col("country") == rules.UGANDA, rules.CSO_ESTABLISHMENT[rules.UGANDA]).otherwise(rules.CSO_ESTABLISHMENT[rules.KENYA])
     return daily.select(
@@ -325,7 +326,7 @@ def cso_cash_to_date(t: Tables, day: _dt.date | None = None, as_of: _dt.date = r
 
     out = daily.groupBy("country", "cso_id").agg(
         F.max("cso_name").alias("cso_name"),
-        F.max_by("unit", "cash_received").alias("unit"),
+        F.max_by("unit", F.struct("cash_received", "unit")).alias("unit"),
         s(in_day, "cash_received").alias("cash_day"), s(in_week, "cash_received").alias("cash_week"),
         F.sum("cash_received").alias("cash_month"),
         s(in_day, "commission").alias("commission_day"), s(in_week, "commission").alias("commission_week"),

@@ -10,10 +10,12 @@ from pyspark.sql import Window
 
 from .. import rules
 from ..functions import dates
+from ..functions.products import contract_product_class
 from ..operators.cash import cash_lines
-from ..operators.contracts import completed_population
+from ..operators.contracts import completed_population, master_population, without_contractors
 from ..operators.quality import qa_officer_check, with_stage
-from ..operators.places import with_place
+from ..operators.places import UNASSIGNED, in_managed_units, with_place
+from ..operators.timesheets import approved_lines
 from ..sources.tables import Tables, live_qa_checks
 from .scorecard import capacity_period, unit_bridge
 from .weekly import capacity_weekly
@@ -78,16 +80,17 @@ def worst_units(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF, n: int = 5) ->
 
 
 FLOW_CHECKS = ("contracts_sold", "contracts_collected", "contracts_built", "sqme_built", "revenue", "cash_received", "mason_earnings")
+TABLE_CHECKS = ("contracts_built", "revenue", "cash_received", "mason_earnings")
 PEOPLE_CHECKS = ("masons_on_timesheet", "masons_paid", "csos_active")
 
 
 def reconciliation_report(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF, tolerance: float = 1e-6) -> DataFrame:
-    """Audit the scorecard: weeks sum to months for flows, distinct counts stay sub-additive, unplaced rows listed.
+    """Audit the scorecard: its country totals equal the tables', weeks sum to months, distinct counts stay sub-additive.
 
-    One row per check, place and month with ``expected`` and ``actual`` and
-    whether the check holds.  ``unplaced_*`` rows count completed contracts and
-    cash that land in no unit with a target (they stay in company totals but in
-    no scorecard row).
+    One row per check, place and month with ``expected`` and ``actual`` and whether the check holds.
+    ``tables:*`` rows compare whole months of a country with sums taken straight from contracts, instalments and
+    timesheets, so lost input shows.  ``unplaced_*`` rows count completed contracts and cash of no managed unit; the
+    scorecard has them under its unassigned unit.
     """
     cp = capacity_period(t, None, None, None, as_of, quarters=False)
     keys = ["country", "level", "name", "month"]
@@ -111,20 +114,43 @@ def reconciliation_report(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF, tole
         for c in PEOPLE_CHECKS
     ]
     consistency = j.select(*keys, F.inline(F.array(*checks)))
+    totals = month.filter((F.col("level") == "country") & (F.last_day("month") < F.lit(as_of))).join(
+        _table_totals(t, as_of), ["country", "month"], "left").fillna(0, subset=[f"t_{c}" for c in TABLE_CHECKS])
+    against_tables = totals.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(f"tables:{c}").alias("check"), F.col(f"t_{c}").cast("double").alias("expected"),
+                 F.col(c).cast("double").alias("actual"),
+                 (F.abs(F.col(f"t_{c}") - F.col(c)) <= F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs(F.col(c)))).alias("ok"))
+        for c in TABLE_CHECKS])))
     members, _ = unit_bridge(t, list(rules.COUNTRIES))
-    units = members.select("country", "unit").distinct().withColumn("_placed", F.lit(True))
+    units = members.select("country", "unit").distinct()
     done = completed_population(t).select(
         F.col("place_country").alias("country"), F.col("place_unit").alias("unit"),
         F.trunc("date_associated_project_completed_c", "month").alias("month"),
         F.coalesce("total_payment_amount_c", F.lit(0.0)).alias("value"))
-    cash = cash_lines(t, as_of).select("country", "unit", F.trunc("date_paid", "month").alias("month"), F.col("amount").alias("value"))
+    cash = cash_lines(t, as_of, with_unplaced=True).select("country", "unit", F.trunc("date_paid", "month").alias("month"), F.col("amount").alias("value"))
     unplaced = done.withColumn("kind", F.lit("unplaced_completed")).unionByName(cash.withColumn("kind", F.lit("unplaced_cash")))
-    unplaced = unplaced.join(F.broadcast(units), ["country", "unit"], "left").filter(F.col("_placed").isNull())
+    unplaced = in_managed_units(unplaced, units).filter(F.col("unit") == UNASSIGNED)
     unplaced = unplaced.groupBy("kind", "country", "month").agg(F.count(F.lit(1)).alias("rows"), F.sum("value").alias("value"))
     unplaced = unplaced.select(
         F.col("kind").alias("check"), "country", F.lit("country").alias("level"), F.col("country").alias("name"), "month",
         F.col("rows").cast("double").alias("expected"), F.col("value").alias("actual"), F.lit(True).alias("ok"))
-    return consistency.select("check", "country", "level", "name", "month", "expected", "actual", "ok").unionByName(unplaced)
+    return consistency.unionByName(against_tables).select(
+        "check", "country", "level", "name", "month", "expected", "actual", "ok").unionByName(unplaced)
+
+
+def _table_totals(t: Tables, as_of: _dt.date) -> DataFrame:
+    """Per country and month, what the scorecard's flows must add up to, without placing anything in a unit."""
+    done = with_place(without_contractors(master_population(t), t), t, "umudugudu_c").filter(
+        (contract_product_class() != "House") & (F.col("date_associated_project_completed_c") <= F.lit(as_of)))
+    built = done.groupBy(F.col("place_country").alias("country"), F.trunc("date_associated_project_completed_c", "month").alias("month")).agg(
+        F.count_if(F.col("phase_c") == "1").alias("t_contracts_built"),
+        F.sum(F.coalesce("total_payment_amount_c", F.lit(0.0))).alias("t_revenue"))
+    cash = cash_lines(t, as_of, with_unplaced=True).groupBy("country", F.trunc("date_paid", "month").alias("month")).agg(
+        F.sum("amount").alias("t_cash_received"))
+    pay = approved_lines(t).groupBy("country", F.trunc("end_date", "month").alias("month")).agg(
+        F.sum(F.coalesce("amount_of_payment", F.lit(0.0))).alias("t_mason_earnings"))
+    keys = ["country", "month"]
+    return built.join(cash, keys, "full_outer").join(pay, keys, "full_outer")
 
 
 def qa_agreement(t: Tables, window_start: _dt.date | None = None) -> DataFrame:
@@ -132,8 +158,9 @@ def qa_agreement(t: Tables, window_start: _dt.date | None = None) -> DataFrame:
 
     Each side is first reduced to one row per job and stage (the lead's latest
     spot check, the officer's first check), so pairing never multiplies rows.
-    A pair matches when both decisions are the same text.  Rows per country,
-    stage and territory lead, plus a country total with a null lead.
+    A pair matches when both decisions are the same text.  Rows of ``level``
+    lead are per country, stage and territory lead (null: a check without an
+    evaluator), those of ``level`` country are totals.
     """
     checks = with_stage(live_qa_checks(t).filter(F.col("opportunity_name_c").isNotNull() & F.col("date_c").isNotNull()), t)
     if window_start is not None:
@@ -156,8 +183,8 @@ def qa_agreement(t: Tables, window_start: _dt.date | None = None) -> DataFrame:
     by_lead = pairs.groupBy("country", "stage_name", "evaluator_c", "lead_name").agg(
         F.count(F.lit(1)).alias("pairs"), F.count_if(match).alias("matches"))
     total = pairs.groupBy("country", "stage_name").agg(F.count(F.lit(1)).alias("pairs"), F.count_if(match).alias("matches")).select(
-        "country", "stage_name", F.lit(None).cast("string").alias("evaluator_c"), F.lit(None).cast("string").alias("lead_name"),
+        F.lit("country").alias("level"), "country", "stage_name", F.lit(None).cast("string").alias("evaluator_c"), F.lit(None).cast("string").alias("lead_name"),
         "pairs", "matches")
-    out = by_lead.unionByName(total)
-    return out.select(F.col("country"), F.col("stage_name").alias("stage"), F.col("evaluator_c").alias("lead_id"), "lead_name",
+    out = by_lead.withColumn("level", F.lit("lead")).unionByName(total)
+    return out.select("level", "country", F.col("stage_name").alias("stage"), F.col("evaluator_c").alias("lead_id"), "lead_name",
                       "pairs", "matches", (F.col("matches") / F.col("pairs")).alias("match_rate"))

@@ -20,9 +20,9 @@ from ..functions.columns import safe_div
 from ..functions.products import contract_product_class
 from ..operators.calendar import with_week
 from ..operators.contracts import collected_date, master_population, without_contractors
-from ..operators.places import with_place
+from ..operators.places import in_managed_units, with_place
 from ..operators.quality import first_stage_checks
-from ..operators.timesheets import placed_lines
+from ..operators.timesheets import EVENT_COLUMNS, placed_lines
 from ..sources.tables import Tables
 from .scorecard import CURRENCY, _const_map, unit_bridge, unit_targets
 
@@ -36,9 +36,9 @@ def _bar() -> Column:
     return _const_map(rules.WEEKLY_PAY_BAR, F.col("country"))
 
 
-def _line_events(t: Tables, members: DataFrame, lo: _dt.date, hi: _dt.date) -> DataFrame:
+def _line_events(t: Tables, units: DataFrame, members: DataFrame, lo: _dt.date, hi: _dt.date) -> DataFrame:
     """Work facts at start date and approved pay at end date, inside [lo, hi], for lines in the roster's places."""
-    lines = placed_lines(t).filter(F.col("country").isin(*rules.COUNTRIES))
+    lines = placed_lines(t, [*EVENT_COLUMNS, "mason"], lo, with_unplaced=True).filter(F.col("country").isin(*rules.COUNTRIES))
 
     def within(c: str) -> Column:
         return F.col(c).between(F.lit(lo), F.lit(hi))
@@ -51,7 +51,7 @@ def _line_events(t: Tables, members: DataFrame, lo: _dt.date, hi: _dt.date) -> D
                  F.coalesce("amount_of_payment", F.lit(0.0)).alias("amount"), F.coalesce(pay_ok, F.lit(False)).alias("_ok")),
     )
     ev = lines.select("country", "unit", "mason_id", F.col("mason").alias("mason_name"), F.inline(facts)).filter("_ok").drop("_ok")
-    return ev.join(F.broadcast(members), ["country", "unit"])
+    return in_managed_units(ev, units).join(F.broadcast(members), ["country", "unit"])
 
 
 def mason_weekly_roster(
@@ -63,12 +63,13 @@ def mason_weekly_roster(
         dates.add_months(as_of.replace(day=1), -18)
     end = min(week_end or as_of, as_of)
     members, _ = unit_bridge(t, list(rules.COUNTRIES))
+    units = members.select("country", "unit").distinct()
     members = members.filter(F.col("level").isin("territory", "branch", "district"))
     if level is not None:
         members = members.filter(F.col("level") == level)
     if name is not None:
         members = members.filter(F.col("name") == name)
-    ev = with_week(_line_events(t, members, start, end), "d")
+    ev = with_week(_line_events(t, units, members, start, end), "d")
     lines = ev.groupBy("country", "level", "name", "mason_id", "month", "week_no").agg(
         F.count_if(F.col("kind") == "ts").alias("timesheets"),
         F.sum(F.when(F.col("kind") == "pay", F.col("amount")).otherwise(0.0)).alias("earnings"),
@@ -82,7 +83,7 @@ def mason_weekly_roster(
     ).select(F.col("place_country").alias("country"), F.col("place_unit").alias("unit"),
              F.col("franchisee_mason_building_the_asset_c").alias("mason_id"), F.col("id").alias("contract_id"),
              F.col("date_associated_project_completed_c").alias("d"))
-    builds = with_week(jobs.join(F.broadcast(members), ["country", "unit"]), "d").groupBy(
+    builds = with_week(in_managed_units(jobs, units).join(F.broadcast(members), ["country", "unit"]), "d").groupBy(
         "country", "level", "name", "mason_id", "month", "week_no").agg(F.count_distinct("contract_id").alias("builds_completed"))
     keys = ["country", "level", "name", "mason_id", "month", "week_no"]
     k = lines.join(builds, keys, "full_outer").fillna(0, subset=["timesheets", "builds_completed"]).fillna(0.0, subset=["earnings"])
@@ -158,13 +159,14 @@ def mason_period_roster(
     )
     countries = [country] if country else list(rules.COUNTRIES)
     members, names = unit_bridge(t, countries)
+    units = members.select("country", "unit").distinct()
     parents = names.filter(F.col("level").isin("territory", "branch")).select("country", F.col("name").alias("unit"), F.col("parent").alias("unit_parent"))
     members = members.filter(F.col("level") == level)
     if name is not None:
         members = members.filter(F.col("name") == name)
     members = members.join(F.broadcast(parents), ["country", "unit"], "left").select("country", "unit", "unit_parent")
 
-    ev = with_week(_line_events(t, members, scan_from, period_end), "d").join(F.broadcast(cal), ["month", "week_no"])
+    ev = with_week(_line_events(t, units, members, scan_from, period_end), "d").join(F.broadcast(cal), ["month", "week_no"])
     lines_week = ev.groupBy("country", "mason_id", "week_start", "is_selected", "on_form").agg(
         F.count_if(F.col("kind") == "ts").alias("timesheets"),
         F.sum(F.when(F.col("kind") == "pay", F.col("amount")).otherwise(0.0)).alias("earnings"),
@@ -198,7 +200,7 @@ def mason_period_roster(
         F.col("build_on_time_c").alias("build_on_time"), buildable.alias("buildable_date"),
     ).filter(F.col("completed_date").between(F.lit(period_start), F.lit(period_end))
              | (F.col("buildable_date") >= F.lit(period_end - _dt.timedelta(days=rules.ON_SITE_DAYS))))
-    jobs = jobs.join(F.broadcast(members), ["country", "unit"])
+    jobs = in_managed_units(jobs, units).join(F.broadcast(members), ["country", "unit"])
     in_period = F.coalesce(F.col("completed_date").between(F.lit(period_start), F.lit(period_end)), F.lit(False))
     in_hand = F.coalesce(F.col("buildable_date").between(F.lit(period_end - _dt.timedelta(days=rules.ON_SITE_DAYS)), F.lit(period_end))
                          & (F.col("completed_date").isNull() | (F.col("completed_date") > F.lit(period_end))), F.lit(False))

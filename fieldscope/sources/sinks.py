@@ -1,4 +1,4 @@
-"""Stored tables: publish whole or not at all, refresh partitions, export delimited text.
+"""Export delimited text and read it back.
 
 Paths are Hadoop paths (local folders in tests, a shared file system or object
 store on a cluster), handled through Spark and the Hadoop file-system API.
@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -20,62 +19,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def publish_table(spark: SparkSession, df: DataFrame, root: str, name: str, version: str) -> str:
-    """Write ``df`` as a new version of table ``name`` and then point readers at it.
-
-    The data is written first; only when that write has committed is the
-    small pointer replaced, so readers see either the old table or the new one,
-    never a half-written one.
-    """
-    path = f"{root}/{name}/version={version}"
-    df.write.mode("overwrite").parquet(path)
-    pointer = spark.createDataFrame([(version, path)], "version string, path string")
-    pointer.coalesce(1).write.mode("overwrite").json(f"{root}/{name}/_current")
-    return path
-
-
-def published_path(spark: SparkSession, root: str, name: str) -> str | None:
-    pointer = f"{root}/{name}/_current"
-    if not path_exists(spark, pointer):
-        return None
-    row = spark.read.schema("version string, path string").json(pointer).first()
-    return row["path"] if row else None
-
-
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The current version of a published table."""
-    path = published_path(spark, root, name)
-    if path is None:
-        raise FileNotFoundError(f"no published table {name} under {root}")
-    return spark.read.parquet(path)
-
-
-def register_view(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Keep a stable view name over the current version of a published table."""
-    df = read_published(spark, root, name)
-    df.createOrReplaceTempView(name)
-    return df
-
-
-def refresh_partitions(
-    spark: SparkSession, df: DataFrame, path: str, partition_col: str, keep_values: list | None, schema: T.StructType
-) -> DataFrame:
-    """Replace only the partitions present in ``df`` (dynamic overwrite), leaving others as stored.
-
-    With ``keep_values`` set, ``df`` is first cut to those partition values.
-    Each partition is replaced whole at commit.  Returns the whole stored table.
-    """
-    if keep_values is not None:
-        df = df.filter(F.col(partition_col).isin(*keep_values))
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
-
-
 def export_delimited(df: DataFrame, path: str, sep: str = ",", by: str | None = None) -> None:
     """Write UTF-8 delimited text with a header line, optionally one folder per value of ``by``.
 
@@ -85,6 +28,8 @@ def export_delimited(df: DataFrame, path: str, sep: str = ",", by: str | None =
     """
     writer = df.write.mode("overwrite").option("header", True).option("sep", sep)
     writer = writer.option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
+    # Else the writer trims text.
+    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if by:
         writer = writer.partitionBy(by)
     writer.csv(path)

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from ..operators.cash import place_instalments, valid_instalments
 from ..sources.tables import Tables
+from ..sources.stored import read_table
 from .feeds import read_feed, run_available, state_root, upsert_partitions
 
 CASH_DAY_SCHEMA = T.StructType([
@@ -44,16 +45,12 @@ def unit_cash_daily_stream(spark: SparkSession, source: str, root: str | None =
             "country", "unit", "date_paid", F.col("cash").cast("double").alias("cash"),
             F.col("lines").cast("long").alias("lines"), F.trunc("date_paid", "month").alias("month"),
         )
-        upsert_partitions(rows, table, ["country", "unit", "date_paid"], "month", batch.sparkSession)
+        upsert_partitions(rows, table, ["country", "unit", "date_paid"], "month", CASH_DAY_SCHEMA)
 
     run_available(
         updates.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", f"{root}/checkpoint")
     )
-    from ..sources.sinks import path_exists
-
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], CASH_DAY_SCHEMA).drop("month")
-    return spark.read.schema(CASH_DAY_SCHEMA).parquet(table).select("country", "unit", "date_paid", "cash", "lines")
+    return read_table(spark, table, CASH_DAY_SCHEMA).select("country", "unit", "date_paid", "cash", "lines")
 
 
 def unit_cash_daily_batch(t: Tables) -> DataFrame:

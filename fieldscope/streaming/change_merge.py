@@ -1,13 +1,12 @@
 """Apply the replicated contract change feed to a stored table by id.
 
-Each micro-batch is merged into the stored state: per id the version with the
-latest ``_fivetran_synced`` wins, whether it arrives early or late; deletes are
-kept as tombstones so an older change arriving later cannot bring a deleted
-contract back.  Two different versions of one id with the same sync time are
-a feed error: both go to quarantine and the stored version stays (when one
-of the two was already stored by an earlier batch, that stored one stays and
-the newcomer is quarantined).  State is
-bucketed by id so a batch rewrites only the buckets it touches.
+The stored table keeps every distinct version of a contract, deletes included.
+What is current is derived from them: per id the latest sync time that has
+exactly one version.  Different versions with the same sync time are a feed
+error and are quarantined.  As nothing depends on the order in which versions
+arrive, late changes, repeated batches and other batch borders give the same
+table.  Versions are stored in buckets by id, and a batch rewrites only the
+buckets it touches.
 """
 
 from __future__ import annotations
@@ -16,67 +15,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from ..session import checkpointed
 from ..sources import schemas
-from ..sources.sinks import path_exists
+from ..sources.stored import read_table, replace_partitions
 from .feeds import read_feed, run_available, state_root
 
 BUCKETS = 64
 CONTRACT_COLUMNS = schemas.CONTRACTS.fieldNames()
 
 
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)))
+def merge_changes(changes: DataFrame, table: str, buckets: int = BUCKETS) -> None:
+    """Add one batch of contract changes to the stored versions.
 
-
-def merge_changes(spark: SparkSession, changes: DataFrame, state_path: str, quarantine_path: str, batch_id: int,
-                  buckets: int = BUCKETS) -> None:
-    """Merge one batch of contract changes into the bucketed state table."""
-    changes = _bucketed(changes.select(*CONTRACT_COLUMNS).dropDuplicates(), buckets).withColumn("_stored", F.lit(False))
-    if path_exists(spark, state_path):
-        touched = changes.select("_bucket").distinct()
-        stored = spark.read.parquet(state_path).join(F.broadcast(touched), "_bucket", "left_semi")
-        stored = stored.select(*CONTRACT_COLUMNS, "_bucket").withColumn("_stored", F.lit(True))
-        candidates = stored.unionByName(changes)
-    else:
-        candidates = changes
-    # The same version seen twice (a replayed batch) is one version.
-    candidates = candidates.groupBy(*CONTRACT_COLUMNS, "_bucket").agg(F.max("_stored").alias("_stored"))
-    same_time = Window.partitionBy("id", "_fivetran_synced")
-    candidates = candidates.withColumn("_versions", F.count(F.lit(1)).over(same_time))
-    # Two versions at one sync time: quarantine both, keep whatever was stored.
-    clash = candidates.filter(F.col("_versions") > 1)
-    clash_ids = clash.select("id", "_fivetran_synced").distinct()
-    ok = candidates.join(clash_ids, ["id", "_fivetran_synced"], "left_anti")
-    stored_clash = candidates.filter((F.col("_versions") > 1) & F.col("_stored"))
-    ok = ok.unionByName(stored_clash)
-    latest = Window.partitionBy("id").orderBy(F.col("_fivetran_synced").desc(), F.col("_stored").desc())
-    state = ok.withColumn("_rn", F.row_number().over(latest)).filter(F.col("_rn") == 1)
-    state = checkpointed(state.select(*CONTRACT_COLUMNS, "_bucket"))
-    clash = clash.filter(~F.col("_stored")).select(*CONTRACT_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"))
-    (clash.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(quarantine_path))
-    (state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").parquet(state_path))
+    The number of buckets holds for the life of a table; one whose buckets fit a task each suits its size.
+    """
+    changes = changes.select(*CONTRACT_COLUMNS).persist()
+    try:
+        bucket = F.pmod(F.xxhash64("id"), F.lit(buckets))
+        touched = [row[0] for row in changes.select(bucket).distinct().collect()]  # at most ``buckets`` numbers
+        if touched:
+            stored = read_table(changes.sparkSession, table, schemas.CONTRACTS, touched)
+            replace_partitions(stored.select(*CONTRACT_COLUMNS).unionByName(changes).distinct(), table, bucket)
+    finally:
+        changes.unpersist()
 
 
 def contracts_change_merge(spark: SparkSession, source: str, root: str | None = None,
-                           max_files_per_batch: int | None = None) -> DataFrame:
+                           max_files_per_batch: int | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Run the change feed over everything available; return one current row per live contract."""
     root = root or state_root(spark, "contracts_change_merge", source)
-    state_path, quarantine_path = f"{root}/state", f"{root}/quarantine"
     feed = read_feed(spark, source, "contracts", max_files_per_batch)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_changes(batch.sparkSession, batch, state_path, quarantine_path, batch_id)
+        merge_changes(batch, versions_table(root), buckets)
 
     run_available(feed.writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint"))
-    return current_contracts(spark, state_path)
+    return current_contracts(spark, root)
+
+
+def versions_table(root: str) -> str:
+    return f"{root}/versions"
+
+
+def _versions(spark: SparkSession, root: str) -> DataFrame:
+    """All stored versions, each with the number of versions that share its id and sync time."""
+    same_time = Window.partitionBy("id", "_fivetran_synced")
+    return read_table(spark, versions_table(root), schemas.CONTRACTS).withColumn("_rivals", F.count(F.lit(1)).over(same_time))
+
+
+def current_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """The latest undisputed version of each id, unless it deletes the contract."""
+    latest = Window.partitionBy("id").orderBy(F.col("_fivetran_synced").desc())
+    current = _versions(spark, root).filter(F.col("_rivals") == 1).withColumn("_rn", F.row_number().over(latest))
+    return current.filter((F.col("_rn") == 1) & ~F.coalesce(F.col("_fivetran_deleted"), F.lit(False))).select(*CONTRACT_COLUMNS)
 
 
-def current_contracts(spark: SparkSession, state_path: str) -> DataFrame:
-    """Live rows of the merged state: the latest version of each id, unless that version deletes it."""
-    if not path_exists(spark, state_path):
-        return spark.createDataFrame([], schemas.CONTRACTS)
-    state = spark.read.schema(schemas.CONTRACTS).parquet(state_path).select(*CONTRACT_COLUMNS)
-    return state.filter(~F.coalesce(F.col("_fivetran_deleted"), F.lit(False)))
+def quarantined_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Versions that clash with another one of the same id and sync time."""
+    return _versions(spark, root).filter(F.col("_rivals") > 1).select(*CONTRACT_COLUMNS)

@@ -12,9 +12,11 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..session import checkpointed, scratch_path
+from ..session import scratch_path
 from ..sources import schemas
+from ..sources.stored import read_table, replace_partitions
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -49,30 +51,24 @@ def run_available(stream_writer) -> None:
         raise query.exception()
 
 
-def upsert_partitions(batch: DataFrame, table_path: str, keys: list[str], partition_col: str, spark: SparkSession) -> None:
-    """Upsert ``batch`` rows by ``keys`` into a table partitioned by ``partition_col``.
+def upsert_partitions(batch: DataFrame, table: str, keys: list[str], partition_col: str, schema: T.StructType) -> None:
+    """Upsert ``batch`` rows by ``keys`` into a stored table partitioned by ``partition_col``.
 
-    Only partitions the batch touches are rewritten (dynamic overwrite): their
-    stored rows lose the keys the batch carries, and the batch rows take their
-    place.  Replaying a batch writes the same partitions again, so it is
-    idempotent.
+    Only partitions that the batch touches are written anew: their stored rows
+    lose the keys that the batch carries, and the batch rows take their place.
+    A batch that was stopped leaves the table as it was, and applying one twice
+    changes nothing.
     """
-    from ..sources.sinks import path_exists
-
+    spark = batch.sparkSession
     # Compute the micro-batch once: it is read again below, and recomputing it would re-read stream state.
     batch = batch.persist()
-    batch.count()
     try:
-        if path_exists(spark, table_path):
-            touched = batch.select(partition_col).distinct()
-            stored = spark.read.schema(batch.schema).parquet(table_path).join(F.broadcast(touched), partition_col, "left_semi")
-            kept = stored.join(batch.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(batch)
-        else:
-            merged = batch
-        # Cut lineage from the table being overwritten before writing it.
-        merged = checkpointed(merged)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(table_path))
+        # One value per month, district or the like: few, whatever the size of the batch.
+        touched = [row[0] for row in batch.select(F.col(partition_col).cast("string")).distinct().collect()]
+        if not touched:
+            return
+        kept = read_table(spark, table, schema, ["none" if value is None else value for value in touched])
+        merged = kept.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*schema.fieldNames()))
+        replace_partitions(merged.select(*schema.fieldNames()), table, F.col(partition_col))
     finally:
         batch.unpersist()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import dates
+from ..sources.stored import read_table
 from .feeds import read_feed, run_available, state_root, upsert_partitions
 
 PAY_WEEK_SCHEMA = T.StructType([
@@ -62,20 +63,12 @@ def mason_weekly_pay_stream(spark: SparkSession, source: str, root: str | None =
     updates = weekly_pay(feed.dropDuplicates(["id"]))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(_with_bounds(batch), table, ["mason_id", "month", "week_no"], "month", batch.sparkSession)
+        upsert_partitions(_with_bounds(batch), table, ["mason_id", "month", "week_no"], "month", PAY_WEEK_SCHEMA)
 
     run_available(
         updates.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", f"{root}/checkpoint")
     )
-    return read_table(spark, table)
-
-
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    from ..sources.sinks import path_exists
-
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], PAY_WEEK_SCHEMA)
-    return spark.read.schema(PAY_WEEK_SCHEMA).parquet(table).select(*PAY_WEEK_SCHEMA.fieldNames())
+    return read_table(spark, table, PAY_WEEK_SCHEMA)
 
 
 def mason_weekly_pay_batch(timesheets: DataFrame) -> DataFrame:

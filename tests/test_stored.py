@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import rows_equal
+from fieldscope import jobs
 from fieldscope.plans import finance, nightly
 from fieldscope.plans.capacity import territory_capacity_monthly
-from fieldscope.sources import loader, schemas
+from fieldscope.sources import loader, schemas, sinks, stored
 from fieldscope.sources.tables import Tables
 
 
@@ -25,11 +26,12 @@ def test_load_counts_add_up_and_outputs_hold_the_counted_rows(spark, data_root,
     out = str(tmp_path / "loaded")
     counts = {r["table_name"]: r for r in loader.load_replicated_tables(spark, t, out).collect()}
     assert set(counts) == set(schemas.TABLE_SCHEMAS)
+    folder = loader.loaded_folder(spark, out)
     for name, r in counts.items():
         assert r["rows_read"] == r["rows_deleted"] + r["rows_duplicate"] + r["rows_quarantined"] + r["rows_live"]
-        live = spark.read.parquet(f"{out}/live/{name}.parquet")
+        live = spark.read.parquet(f"{folder}/live/{name}.parquet")
         assert live.count() == r["rows_live"]
-        assert spark.read.parquet(f"{out}/quarantine/{name}.parquet").count() == r["rows_quarantined"]
+        assert spark.read.parquet(f"{folder}/quarantine/{name}.parquet").count() == r["rows_quarantined"]
         if name in schemas.KEYED_TABLES:
             key = live.columns[0]
             assert live.groupBy(key).count().filter("count > 1").count() == 0
@@ -47,7 +49,8 @@ def test_load_quarantines_clashing_keys(spark, tmp_path):
     counts = {r["table_name"]: r for r in loader.load_replicated_tables(spark, t, str(tmp_path / "out")).collect()}
     r = counts["record_types"]
     assert (r["rows_read"], r["rows_deleted"], r["rows_duplicate"], r["rows_quarantined"], r["rows_live"]) == (5, 0, 1, 3, 1)
-    reasons = sorted(x["reason"] for x in spark.read.parquet(str(tmp_path / "out/quarantine/record_types.parquet")).collect())
+    reasons = sorted(x["reason"] for x in spark.read.parquet(
+        loader.loaded_folder(spark, str(tmp_path / "out")) + "/quarantine/record_types.parquet").collect())
     assert reasons == ["null key", "repeated key", "repeated key"]
 
 
@@ -89,3 +92,68 @@ def test_nightly_build_resumes_after_a_stop(spark, sf_tiny, tmp_path):
             (marker_root / step).rename(tmp_path / f"old-{step}")
     resumed = {r["table_name"]: r["rows_written"] for r in nightly.nightly_build(spark, t, root, as_of).collect()}
     assert resumed == full
+
+
+class Stopped(Exception):
+    """Stands for a run that ends between writing data and committing it."""
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    def arm():
+        def stopped(*_):
+            raise Stopped
+        monkeypatch.setattr(stored, "_commit", stopped)
+    yield arm, monkeypatch.undo
+
+
+def test_stopped_writes_leave_the_table_as_it_was(spark, tmp_path, stop_before_commit):
+    stop, resume = stop_before_commit
+    table = str(tmp_path / "table")
+    frame = lambda *rows: spark.createDataFrame(rows, "part string, v int")
+    read = lambda: sorted(map(tuple, stored.read_table(spark, table, frame().schema).collect()), key=str)
+    steps = [
+        (lambda: stored.replace_partitions(frame(("a", 1), ("b", 2), (None, 3)), table, F.col("part")),
+         [("a", 1), ("b", 2), (None, 3)]),
+        (lambda: stored.replace_partitions(frame(("a", 4), ("c", 5)), table, F.col("part")),
+         [("a", 4), ("b", 2), ("c", 5), (None, 3)]),
+        # A replaced partition without rows goes.
+        (lambda: stored.replace_partitions(frame(("a", 6), ("c", 7)), table, F.col("part"), ["a", "b"]),
+         [("a", 6), ("c", 5), (None, 3)]),
+        (lambda: stored.replace_table(frame(("z", 9)), table), [("z", 9)]),
+    ]
+    before = []
+    for write, after in steps:
+        stop()
+        with pytest.raises(Stopped):
+            write()
+        assert read() == before
+        resume()
+        write()
+        assert read() == sorted(after, key=str)
+        before = sorted(after, key=str)
+
+
+def test_stopped_first_refresh_still_fills_every_month(spark, sf_tiny, tmp_path, stop_before_commit):
+    stop, resume = stop_before_commit
+    t, path = Tables(spark, sf_tiny), str(tmp_path / "stored")
+    stop()
+    with pytest.raises(Stopped):
+        nightly.refresh_recent_months(t, path)
+    resume()
+    assert nightly.refresh_recent_months(t, path).count() == territory_capacity_monthly(t).count()
+
+
+def test_published_jobs_are_read_by_name(spark, sf_tiny):
+    for _ in range(2):
+        for job in (jobs.contract_master, jobs.country_budget, jobs.branch_capacity_targets, jobs.contract_date_anomalies):
+            n = job(spark, sf_tiny).count()
+            assert spark.table(job.__name__).count() == n
+    found = {r["contract_id"] for r in spark.table("contract_date_anomalies").collect()}
+    assert {r["id"] for r in spark.table("contracts_to_clean").collect()} == found
+
+
+def test_exported_text_keeps_its_spaces(spark, tmp_path):
+    rows = spark.createDataFrame([(" Ann ", "x"), ('a "b", c', "x")], "name string, country string")
+    sinks.export_delimited(rows, str(tmp_path / "out"))
+    assert {r[0] for r in sinks.read_delimited(spark, str(tmp_path / "out"), rows.schema).collect()} == {" Ann ", 'a "b", c'}

@@ -81,12 +81,27 @@ def test_change_merge_order_deletes_and_conflicts(spark, tmp_path):
     late.coalesce(1).write.mode("append").parquet(f"{feed}/contracts.parquet")
     got = {r["id"]: r["name"] for r in change_merge.contracts_change_merge(spark, feed, root, max_files_per_batch=1).collect()}
     assert got == {"A": "a v2", "C": "c v0", "D": "d null flag"}
-    quarantined = spark.read.parquet(f"{root}/quarantine").collect()
+    quarantined = change_merge.quarantined_changes(spark, root).collect()
     assert sorted(r["name"] for r in quarantined) == ["c clash 1", "c clash 2"]
     replay = {r["id"]: r["name"] for r in change_merge.contracts_change_merge(spark, feed, root).collect()}
     assert replay == got
 
 
+def test_change_merge_does_not_depend_on_batches(spark, tmp_path):
+    # Made-up change rows for the test: A's newest versions clash, B's older ones do.
+    day = lambda d: dt.datetime(2026, 1, d)
+    rows = [{"id": i, "name": n, "_fivetran_synced": day(d), "_fivetran_deleted": False} for i, n, d in [
+        ("A", "a1", 1), ("A", "a2", 2), ("A", "a2 clash", 2), ("B", "b1", 1), ("B", "b1 clash", 1), ("B", "b2", 2), ("C", "c1", 3)]]
+    seen = []
+    for k, batches in enumerate(([rows], [rows[:2], rows[2:]], [[r] for r in reversed(rows)], [rows[3:], rows[:4]])):
+        root = str(tmp_path / str(k))
+        for batch in batches:
+            change_merge.merge_changes(_contract(spark, batch), change_merge.versions_table(root), buckets=4)
+        seen.append((sorted(r["name"] for r in change_merge.current_contracts(spark, root).collect()),
+                     sorted(r["name"] for r in change_merge.quarantined_changes(spark, root).collect())))
+    assert seen == [(["a1", "b2", "c1"], ["a2", "a2 clash", "b1", "b1 clash"])] * 4
+
+
 def test_change_merge_whole_feed_keeps_live_rows(spark, sf_tiny, tmp_path):
     t = Tables(spark, sf_tiny)
     feed = str(tmp_path / "feed")
