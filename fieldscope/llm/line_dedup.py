@@ -125,45 +125,56 @@ def _verify(edits: int):
     return run
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Every line long enough, with its document, place and hash."""
-    return docs.select("doc", "row", F.posexplode(F.split("text", "\n")).alias("place", "text")).where(
-        F.length("text") >= min_chars).withColumn("line", F.xxhash64("text"))
-
-
-def near_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS,
-               text_col: str = "text") -> DataFrame:
-    """Pairs (a, b) of hashes of different lines within ``edits`` edits, each pair once."""
-    texts = docs.select(F.col(text_col).alias("text"))
+def _candidates(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    """Pairs (a < b) of line hashes that share a segment, each pair once."""
     index, probes = (texts.mapInArrow(_key_batches(edits, min_chars, p), "key long, line long") for p in (False, True))
-    pair = (F.least("i.line", "p.line").alias("a"), F.greatest("i.line", "p.line").alias("b"))
-    pairs = checkpointed(index.alias("i").join(
+    return index.alias("i").join(
         probes.alias("p"), (F.col("i.key") == F.col("p.key")) & (F.col("i.line") != F.col("p.line"))).select(
-        *pair).distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    found = texts.select(F.explode(F.split("text", "\n")).alias("text")).where(F.length("text") >= min_chars).select(
-        F.xxhash64("text").alias("line"), "text").join(wanted, "line", "left_semi").groupBy("line").agg(
-        F.first("text").alias("text"))
+        F.least("i.line", "p.line").alias("a"), F.greatest("i.line", "p.line").alias("b")).distinct()
+
+
+def _pick_lines(text_at: int):
+    """Take the wanted lines out of their texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(want["line"], lines[want["place"]])
+                     for text, wanted in zip(batch.column(text_at).to_pylist(), batch.column(batch.num_columns - 1).to_pylist())
+                     for lines in [text.split("\n")] for want in wanted]
+            hashes, texts = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(hashes, pa.int64()), pa.array(texts, pa.string())],
+                                             names=["line", "text"])
+    return run
+
+
+def _near_lines(whole: DataFrame, firsts: DataFrame, edits: int, min_chars: int, text_col: str) -> DataFrame:
+    """Pairs (a, b) of hashes of different lines within ``edits`` edits."""
+    pairs = checkpointed(_candidates(whole.select(F.col(text_col).alias("text")), edits, min_chars))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct().join(firsts, "line").groupBy(
+        F.col("first.row").alias("_line_row")).agg(
+        F.collect_list(F.struct("line", F.col("first.place").alias("place"))).alias("_line_wanted"))
+    # All columns go along, so that this join and the final one can share one shuffle of the documents.
+    found = whole.join(wanted, "_line_row").select(*whole.columns, "_line_wanted").mapInArrow(
+        _pick_lines(whole.columns.index(text_col)), "line long, text string")
     return pairs.join(found.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a").join(
         found.select(F.col("line").alias("b"), F.col("text").alias("text_b")), "b").select(
         "a", "b", "text_a", "text_b").mapInArrow(_verify(edits), "a long, b long")
 
 
-def repeated_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
-    """The lines to remove: ``row`` (see :func:`row_key`) and ``places``, their numbers in the text, from 0."""
-    keyed = docs.select(F.col(id_col).alias("doc"), row_key(id_col, text_col).alias("row"),
-                        F.col(text_col).alias("text"))
-    lines = _lines(keyed, min_chars).select(F.struct("doc", "row", "place").alias("at"), "line")
+def _repeated_lines(whole: DataFrame, edits: int, min_chars: int, id_col: str, text_col: str) -> DataFrame:
+    """The lines to remove: ``_line_row`` and ``_line_places``, their numbers in the text, from 0."""
+    lines = whole.select(F.col(id_col).alias("doc"), F.col("_line_row").alias("row"), F.posexplode(
+        F.split(text_col, "\n")).alias("place", "text")).where(F.length("text") >= min_chars).select(
+        F.struct("doc", "row", "place").alias("at"), F.xxhash64("text").alias("line"))
     firsts = lines.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("n"))
-    pairs = checkpointed(near_lines(keyed, edits, min_chars))
-    both = pairs.unionAll(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    nearest = both.join(firsts.select(F.col("line").alias("b"), "first"), "b").groupBy(
-        F.col("a").alias("line")).agg(F.min("first").alias("near"))
+    pairs = _near_lines(whole, firsts, edits, min_chars, text_col)
+    both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+                        .alias("p")).select(F.col("p.a").alias("line"), F.col("p.b").alias("other"))
+    nearest = both.join(firsts.select(F.col("line").alias("other"), "first"), "other").groupBy("line").agg(
+        F.min("first").alias("near"))
     earliest = firsts.join(nearest, "line", "left").where((F.col("n") > 1) | (F.col("near") < F.col("first"))).select(
         "line", F.least("first", "near").alias("earliest"))
     return lines.join(earliest, "line").where(F.col("at") > F.col("earliest")).groupBy(
-        F.col("at.row").alias("row")).agg(F.collect_set("at.place").alias("places"))
+        F.col("at.row").alias("_line_row")).agg(F.collect_set("at.place").alias("_line_places"))
 
 
 def row_key(id_col: str, text_col: str) -> Column:
@@ -188,6 +199,7 @@ def _cut(text_at: int):
 def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """The documents with their repeated lines removed; all rows and columns stay."""
-    repeated = repeated_lines(docs, edits, min_chars, id_col, text_col).select(F.col("row").alias("_line_row"), F.col("places").alias("_line_places"))
-    joined = docs.withColumn("_line_row", row_key(id_col, text_col)).join(repeated, "_line_row", "left")
-    return joined.select(*docs.columns, "_line_places").mapInArrow(_cut(docs.columns.index(text_col)), docs.schema)
+    whole = docs.withColumn("_line_row", row_key(id_col, text_col))
+    repeated = _repeated_lines(whole, edits, min_chars, id_col, text_col)
+    return whole.join(repeated, "_line_row", "left").select(*docs.columns, "_line_places").mapInArrow(
+        _cut(docs.columns.index(text_col)), docs.schema)
