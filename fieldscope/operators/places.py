@@ -7,6 +7,8 @@ Units: a territory in Rwanda, a branch in Uganda and Kenya.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,19 +73,22 @@ def in_managed_units(df: DataFrame, units: DataFrame) -> DataFrame:
     return matched.withColumn("unit", F.coalesce("_managed", F.lit(UNASSIGNED))).drop("_country", "_key", "_managed")
 
 
-def branch_for_builds(t: Tables) -> DataFrame:
+def branch_of_district(district_branches: Mapping[str, str] | None) -> Column:
+    """The branch that ``district_c`` reports to, null where the mapping has none."""
+    pairs = [F.lit(text) for pair in (district_branches or {}).items() for text in pair]
+    return F.create_map(*pairs)[F.col("district_c")] if pairs else F.lit(None).cast("string")
+
+
+def branch_for_builds(t: Tables, district_branches: Mapping[str, str] | None = None) -> DataFrame:
     """Branch of each location as the branch build report reads it.
 
-    Uganda: the trimmed ``branch_c``, else the branch its district reports to,
-    else the district.  Kenya: the district.
+    Uganda: the trimmed ``branch_c``, else the branch its district reports to by
+    ``district_branches``, else the district.  Kenya: the district.
     """
     loc = t.locations
-    listed = F.lit(None).cast("string")
-    for branch_name, districts in reversed(list(rules.UGANDA_DISTRICT_BRANCHES.items())):
-        listed = F.when(F.col("district_c").isin(*districts), F.lit(branch_name)).otherwise(listed)
     return loc.select(
         F.col("id").alias("place_id"),
-        F.coalesce(trimmed("branch_c"), listed, F.col("district_c")).alias("uganda_branch"),
+        F.coalesce(trimmed("branch_c"), branch_of_district(district_branches), F.col("district_c")).alias("uganda_branch"),
         F.col("district_c").alias("kenya_branch"),
     )
 

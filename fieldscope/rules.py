@@ -111,80 +111,47 @@ EAST_GROUP, SOUTH_GROUP = "East and North", "South and West"
 # The crew account that builds many jobs; a known hot key.
 CREW_ACCOUNT = "003000000000000"
 
-# Ugandan districts that report to a branch when the village names no branch (branch: districts).
-UGANDA_DISTRICT_BRANCHES = {
-    "Masindi": ("Masindi", "Kiryandongo", "Buliisa", "Hoima", "Nakasongola", "Nakaseke"),
-    "Masaka": ("Masaka", "Kalungu", "Bukomansimbi", "Sembabule", "Lwengo", "Kyotera", "Mpigi"),
-    "Ntungamo": ("Ntungamo", "Rwampara", "Rukungiri", "Bushenyi", "Isingiro"),
-    "Jinja": ("Jinja", "Mayuge", "Kamuli", "Luuka", "Buyende", "Buikwe"),
-    "Iganga": ("Iganga", "Namutumba", "Bugweri", "Namayingo", "Busia", "Bugiri", "Tororo", "Kaliro", "Kibuku"),
-    "Mbale": ("Sironko", "Mbale", "Butebo", "Kapchorwa", "Namisindwa", "Bukedea"),
-    "Ibanda": ("Ibanda", "Kamwenge"),
-    "Soroti": ("Kumi", "Soroti"),
-    "Luweero": ("Luweero",),
-    "Mbarara": ("Mbarara",),
-}
-
-# Ugandan districts and the branch the journey board files them under when the village names
-# no branch (branch: districts). This list differs from the build report's on purpose.
-UGANDA_JOURNEY_DISTRICT_BRANCHES = {
-    "Jinja": ("Jinja", "Kamuli", "Kampala", "Mayuge", "Buyende", "Luuka", "Buikwe"),
-    "Mbale": ("Sironko", "Mbale", "Qween", "Buyaga", "Kapchorwa", "Bulambuli", "Kadama", "Tirinyi", "Butebo",
-              "Budadiri", "Budaka", "Butaleja", "Namisindwa", "Manafwa", "Bukedea"),
-    "Masaka": ("Masaka", "Bukomansimbi", "Kalungu", "Mpigi", "Sembabule", "Rakai", "Lwengo", "Kyotera"),
-    "Masindi": ("Masindi", "Hoima", "Buliisa", "Kikuube", "Kiryandongo"),
-    "Iganga": ("Iganga", "Bugiri", "Namutumba", "Kaliro", "Bugweri", "Namayingo", "Tororo", "Busia", "Kibuku"),
-    "Ntungamo": ("Ntungamo", "Sheema", "Mitoma", "Bushenyi", "Rukungiri", "Rukiga"),
-    "Luweero": ("Luweero", "Nakasongola", "Nakaseke"),
-    "Mbarara": ("Mbarara", "Rwampala", "Isingiro", "Kiruhuura", "Lyantonde", "Rwampara"),
-    "Soroti": ("Soroti", "Serere", "Kalaki", "Kaberamaido", "Amuria", "Amuru", "Kapelebyong", "Katakwi", "Ngora", "Kumi"),
-    "Ibanda": ("Ibanda", "Kamwenge", "Kazo", "Kitagwenda"),
-}
-
 # Year from which signed-but-uncollected contracts count as the current collection cohort.
 COHORT_YEAR = 2026
 
-# Journey stage labels by code, in board order.
+# What each journey stage means, in board order.
 JOURNEY_STAGE_LABELS = {
-    "O": "O Promised - not contracted",
-    "A": "A Sale/DP paid, below threshold (2024/25)",
-    "B": "B Sale/DP paid, collecting (2026)",
-    "C": "C Cash collected - materials unknown",
-    "D": "D Cash collected - materials available",
-    "F": "F Started: timesheet/anti-termite/first evaluation",
-    "G": "G Compaction eval (redo/fail)",
-    "H": "H Wood float/screed OR plastering underway",
-    "I": "I Screed / prior-paint eval (redo/fail)",
-    "J": "J Evals passed: 100% payment / delivery pending",
-    "K": "K Paint/varnish delivered",
-    "L": "L Completed",
-    "M": "M Need repairs",
-    "N": "N Repair completed",
-    "P": "P Final eval pass, no completion date",
-    "Q": "Q Lost client",
+    "O": "no contract yet",
+    "A": "paying, earlier cohort",
+    "B": "paying, current cohort",
+    "C": "paid enough, materials not confirmed",
+    "D": "paid enough, materials ready",
+    "F": "work begun",
+    "G": "compaction to be redone",
+    "H": "screed or plaster in work",
+    "I": "screed or wall check to be redone",
+    "J": "checks passed, finish to be delivered",
+    "K": "finish delivered",
+    "L": "done",
+    "M": "repair open",
+    "N": "repair done",
+    "P": "passed, completion not recorded",
+    "Q": "lost",
 }
 
-# Simple bucket labels for territory leads, by stage code.
+# The four steps a territory lead follows, by stage code.
 TL_SIMPLE_BUCKETS = {
-    "A": "1 Signed, not collected (2024/25)",
-    "B": "2 Signed, not collected (2026)",
-    "C": "3 Collected, materials unknown",
-    "D": "4 Collected, materials available",
-    "F": "5 Started, not varnished", "G": "5 Started, not varnished", "H": "5 Started, not varnished",
-    "I": "5 Started, not varnished", "J": "5 Started, not varnished",
-    "K": "6 Varnished, not evaluated",
+    **dict.fromkeys("AB", "paying"),
+    **dict.fromkeys("CD", "to start"),
+    **dict.fromkeys("FGHIJ", "in work"),
+    "K": "to inspect",
 }
 
-# Board bucket labels.
+# Board buckets by number, in board order.
 APP_BUCKET_LABELS = {
-    1: "1 Signed, not collected (pre-2026)",
-    2: "2 Collected, not completed (pre-2026)",
-    3: "3 Signed, not collected (2026)",
-    4: "4 Collected, materials unknown (2026)",
-    5: "5 Collected, materials available",
-    6: "6 Started, not varnished (2026)",
-    7: "7 Varnished, not evaluated (2026)",
-    8: "8 Completed",
+    1: "earlier cohorts, paying",
+    2: "earlier cohorts, to complete",
+    3: "paying",
+    4: "waiting for materials",
+    5: "ready to start",
+    6: "in work",
+    7: "to inspect",
+    8: "done",
 }
 
 # Stage class by stage code.
@@ -203,13 +170,13 @@ QUEUE_OWNERS = {
 
 # Data-cleanup findings of the journey board, in the order they are tested.
 CLEANUP_REASONS = (
-    "signed date in the future",
-    "no product or price recorded",
-    "completion date in the future",
-    "completed before signing",
-    "completion date before work started",
-    "final eval pass but no completion date",
-    "completed but never contracted",
-    "completed without final eval record",
-    "completed but not fully paid",
+    "signing lies ahead",
+    "neither product nor price",
+    "completion lies ahead",
+    "completion before signing",
+    "completion before start",
+    "passed without completion date",
+    "completion without contract",
+    "completion without final check",
+    "completion with money owed",
 )
