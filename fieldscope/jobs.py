@@ -368,6 +368,37 @@ def productive_masons_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.productive_masons_monthly(_tables(spark, data_dir))
 
 
+def idle_sales_officers(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return sales.idle_sales_officers(_tables(spark, data_dir), as_date(as_of))
+
+
+def journey_flow(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return journey.journey_flow(_tables(spark, data_dir), as_date(as_of))
+
+
+def signing_cohorts(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return journey.signing_cohorts(_tables(spark, data_dir), as_date(as_of))
+
+
+def qa_officer_scorecard(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return quality.qa_officer_scorecard(_tables(spark, data_dir), as_date(as_of))
+
+
+def branch_cost_to_serve(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return finance.branch_cost_to_serve(_tables(spark, data_dir), as_date(as_of))
+
+
+def cash_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the clean ledger (``cash_ledger``) and, apart, ``double_instalments`` and ``orphan_instalments``."""
+    t = _tables(spark, data_dir)
+    audited = _published(cash.audited_instalments(t), "audited_instalments", data_dir)
+    ledger = audited.filter("verdict = 'counted'").drop("verdict", "repeats")
+    _published(ledger, "cash_ledger", data_dir)
+    _published(audited.filter("verdict = 'double'").drop("verdict"), "double_instalments", data_dir)
+    _published(audited.filter("verdict IN ('no plan', 'no contract')").drop("repeats"), "orphan_instalments", data_dir)
+    return cash.cash_ledger_audit(t, audited)
+
+
 def sql_catalog(spark: SparkSession, data_dir: str, territory=None, month=None) -> DataFrame:
     """Read the territory capacity job by its SQL name; see :func:`fieldscope.plans.catalog.query_jobs`."""
     return catalog.query_jobs(spark, data_dir, PUBLISHED, catalog.TERRITORY_MONTH_SQL, territory=territory, month=as_date(month))

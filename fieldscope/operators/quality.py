@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from .. import rules
-from ..functions.columns import strip_branch_suffix
-from ..sources.tables import Tables, live_qa_checks
+from ..functions.columns import safe_div, strip_branch_suffix
+from ..sources.tables import Tables, is_false, live_qa_checks, not_true
 from .places import with_place
 
 
@@ -76,3 +76,25 @@ def qa_outcome_rates(t: Tables, start: _dt.date | None = None, end: _dt.date | N
         (F.col("wasted_visits") / F.col("checks")).alias("wasted_rate"),
         (F.col("rework") / F.col("checks")).alias("rework_rate"),
     )
+
+
+def qa_officer_scorecard(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Per quality officer and month: visits, jobs seen, outcomes, and evaluation tasks due and missed."""
+    d = F.col("decision_c")
+    visits = live_qa_checks(t).filter(
+        qa_officer_check() & F.col("evaluator_c").isNotNull() & (F.col("date_c") <= F.lit(as_of))).groupBy(
+        F.col("evaluator_c").alias("officer_id"), F.trunc("date_c", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("visits"), F.count_distinct("opportunity_name_c").alias("jobs"),
+        F.count_if(d == rules.PASS).alias("passes"), F.count_if(d == rules.NOT_READY).alias("wasted_visits"),
+        F.count_if(d.isin(*rules.REWORK_DECISIONS)).alias("rework"))
+    tasks = t.table("qa_tasks").filter(
+        is_false("_fivetran_deleted") & not_true("is_deleted") & F.col("assigned_to_c").isNotNull()
+        & (F.col("due_date_c") < F.lit(as_of))).groupBy(
+        F.col("assigned_to_c").alias("officer_id"), F.trunc("due_date_c", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("tasks_due"), F.count_if(F.col("status").isin("Not Started", "In Progress")).alias("tasks_missed"))
+    counts = ["visits", "jobs", "passes", "wasted_visits", "rework", "tasks_due", "tasks_missed"]
+    names = t.staff.select(F.col("id").alias("officer_id"), F.col("name").alias("officer_name"))
+    both = visits.join(tasks, ["officer_id", "month"], "full_outer").fillna(0, subset=counts).join(names, "officer_id", "left")
+    return both.select(
+        "officer_id", "month", "officer_name", "visits", "jobs", "passes", "wasted_visits", "rework",
+        safe_div("passes", "visits").alias("pass_rate"), "tasks_due", "tasks_missed")

@@ -231,3 +231,19 @@ def classification_drift(t: Tables) -> DataFrame:
         F.coalesce(F.col("total_square_meters_c"), F.lit(0.0)).alias("area"),
     ).filter(F.col("class_a") != F.col("class_b"))
     return df.groupBy("country", "class_a", "class_b").agg(F.count(F.lit(1)).alias("contracts"), F.sum("area").alias("area"))
+
+
+def branch_cost_to_serve(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Cost to serve per branch and closed month against budget, with the year to date and a worst-first rank."""
+    fin = branch_financials(t, as_of).filter(F.col("books_closed") == 1)
+    comparable = (F.col("rate_per_usd") != 0) & (F.col("sqme_built") != 0)
+    year = Window.partitionBy("country", "branch", "year").orderBy("month")
+    so_far = lambda value: F.sum(F.when(comparable, F.col(value))).over(year)
+    rows = fin.withColumns({"_burn": F.abs(so_far("burn_usd")), "_sqme": so_far("sqme_built")}).select(
+        "country", "branch", "month", "sqme_built", safe_div("sqme_built", "sqme_target").alias("pct_of_sqme_target"),
+        F.abs("cost_to_serve").alias("cts_local"), F.abs("cost_to_serve_target").alias("budget_local"),
+        safe_div(F.abs("cost_to_serve"), "rate_per_usd").alias("cts_usd"),
+        safe_div(F.abs("cost_to_serve_target"), "rate_per_usd").alias("budget_usd"),
+        safe_div("_burn", "_sqme").alias("ytd_cts_usd"))
+    worst = F.rank().over(Window.partitionBy("country", "month").orderBy(F.col("ytd_cts_usd").desc_nulls_last()))
+    return rows.withColumn("worst_rank", F.when(F.col("ytd_cts_usd").isNotNull(), worst).cast("long"))

@@ -140,6 +140,28 @@ def journey_events(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFram
     )
 
 
+def _snapshots(as_of: _dt.date) -> list[_dt.date]:
+    """The month ends from the horizon's first month on, and ``as_of``."""
+    months = _months_between(rules.HORIZON_START, as_of.replace(day=1))
+    return [*(last_of_month(add_months(rules.HORIZON_START, i)) for i in range(months)), as_of]
+
+
+def _snapshot_of(d: Column, as_of: _dt.date) -> Column:
+    """The first snapshot on or after a date."""
+    end = F.when(F.trunc(d, "month") < F.lit(as_of.replace(day=1)), F.last_day(d)).otherwise(F.lit(as_of))
+    return F.greatest(end, F.lit(last_of_month(rules.HORIZON_START)))
+
+
+def _position_changes(t: Tables, as_of: _dt.date) -> DataFrame:
+    """Per job, the dates on which its furthest step so far moved on, and that ``position``."""
+    ev = journey_events(t, as_of).select("contract_id", "step_no", "step_date")
+    daily = ev.groupBy("contract_id", "step_date").agg(F.max("step_no").alias("_top"))
+    w = Window.partitionBy("contract_id").orderBy("step_date")
+    pos = daily.withColumn("position", F.max("_top").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    before = F.lag("position").over(w)
+    return pos.withColumn("_prev", before).filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("position"))).drop("_prev", "_top")
+
+
 def journey_position_as_of(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """Jobs at each journey step at each month end from January 2024, and at ``as_of``.
 
@@ -148,22 +170,11 @@ def journey_position_as_of(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) ->
     step from the first snapshot on or after the change and removes it from
     the old one; a running sum over snapshots then gives the counts.
     """
-    first_snap = last_of_month(rules.HORIZON_START)
-    as_of_month = as_of.replace(day=1)
-    snaps = [last_of_month(add_months(rules.HORIZON_START, i)) for i in range(_months_between(rules.HORIZON_START, as_of_month))]
-    snaps.append(as_of)
-
-    def snap(d: Column) -> Column:
-        s = F.when(F.trunc(d, "month") < F.lit(as_of_month), F.last_day(d)).otherwise(F.lit(as_of))
-        return F.greatest(s, F.lit(first_snap))
-
-    ev = journey_events(t, as_of).select("contract_id", "step_no", "step_date")
-    daily = ev.groupBy("contract_id", "step_date").agg(F.max("step_no").alias("_top"))
-    w = Window.partitionBy("contract_id").orderBy("step_date")
-    pos = daily.withColumn("position", F.max("_top").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    pos = pos.withColumn("_prev", F.lag("position").over(w)).filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("position")))
-    pos = pos.withColumn("_next", F.lead("step_date").over(w))
-    start, stop = snap(F.col("step_date")), F.when(F.col("_next").isNotNull(), snap(F.col("_next")))
+    snaps = _snapshots(as_of)
+    pos = _position_changes(t, as_of)
+    pos = pos.withColumn("_next", F.lead("step_date").over(Window.partitionBy("contract_id").orderBy("step_date")))
+    start = _snapshot_of(F.col("step_date"), as_of)
+    stop = F.when(F.col("_next").isNotNull(), _snapshot_of(F.col("_next"), as_of))
     deltas = pos.select(
         "position",
         F.inline(F.array(
@@ -250,3 +261,49 @@ def backlog_months_of_work(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) ->
         F.coalesce(F.sum(F.when(built, F.col("sqme"))), F.lit(0.0)).alias("built_sqme_3m"),
     )
     return df.select("*", safe_div("waiting_sqme", F.col("built_sqme_3m") / 3).alias("months_of_work"))
+
+
+def journey_flow(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Jobs by their step at one month end and at the next, those that stayed included (step 0: not begun).
+
+    Moves are counted from the days on which jobs changed their step.  The jobs that stayed are those at the earlier
+    date less those that moved away, so no job is paired with every date.
+    """
+    snaps = _snapshots(as_of)
+    reached = _position_changes(t, as_of).groupBy("contract_id", _snapshot_of(F.col("step_date"), as_of).alias("as_of_date")).agg(
+        F.max("position").alias("to_step_no"))
+    earlier = F.lag("to_step_no").over(Window.partitionBy("contract_id").orderBy("as_of_date"))
+    moves = reached.withColumn("from_step_no", F.coalesce(earlier, F.lit(0).cast("long"))).groupBy(
+        "as_of_date", "from_step_no", "to_step_no").agg(F.count(F.lit(1)).alias("jobs")).filter(F.col("as_of_date") > F.lit(snaps[0]))
+    next_date = t.spark.createDataFrame(list(zip(snaps, snaps[1:])), "_date date, _next date")
+    there = journey_position_as_of(t, as_of).join(F.broadcast(next_date), F.col("as_of_date") == F.col("_date")).select(
+        F.col("_next").alias("as_of_date"), F.col("step_no").alias("from_step_no"), F.col("jobs").alias("_there"))
+    left = moves.groupBy("as_of_date", "from_step_no").agg(F.sum("jobs").alias("_left"))
+    stayed = there.join(left, ["as_of_date", "from_step_no"], "left").select(
+        "as_of_date", "from_step_no", F.col("from_step_no").alias("to_step_no"),
+        (F.col("_there") - F.coalesce("_left", F.lit(0))).alias("jobs"))
+    return moves.unionByName(stayed.filter(F.col("jobs") > 0))
+
+
+# Cohort counts: column, journey step, days after signing.
+COHORT_STEPS = (("paid_30d", "paid_enough", 30), ("paid_90d", "paid_enough", 90), ("started_90d", "started", 90),
+                ("completed_180d", "completed", 180))
+
+
+def signing_cohorts(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Per country and signing month: jobs signed and lost, and those paid, started and completed in time.
+
+    A count stays null until every job of the month has had its time.
+    """
+    date_of = lambda step: F.max(F.when(F.col("step") == step, F.col("step_date")))
+    jobs = journey_events(t, as_of).groupBy("contract_id").agg(
+        *(date_of(step).alias(step) for step in ("signed", "lost", "paid_enough", "started", "completed"))).filter(
+        F.col("signed").isNotNull())
+    place = with_place(t.contracts.select(F.col("id").alias("contract_id"), "umudugudu_c"), t, "umudugudu_c")
+    month = F.trunc("signed", "month")
+    counts = jobs.join(place.select("contract_id", F.col("place_country").alias("country")), "contract_id", "left").groupBy(
+        "country", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("signed"), F.count("lost").alias("lost"),
+        *(F.count_if(F.datediff(step, "signed") <= days).alias(name) for name, step, days in COHORT_STEPS))
+    return counts.select("country", "month", "signed", "lost", *(
+        F.when(F.date_add(F.last_day("month"), days) <= F.lit(as_of), F.col(name)).alias(name) for name, _, days in COHORT_STEPS))

@@ -180,3 +180,26 @@ def commission_events(
     )
     return df.select("contract_id", "milestone", "cso_id", "event_date", "commission")
 
+
+def idle_sales_officers(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Active sales officers without a sale or collection in a month, with the length of the gap so far.
+
+    One row per officer and idle month; officers count from their hire month on.
+    """
+    staff = t.staff.filter((F.col("is_deleted") == F.lit(False)) & (F.col("employee_status_c") == "Active")).select(
+        F.col("id").alias("cso_id"), F.col("name").alias("cso_name"), F.col("country_c").alias("country"),
+        F.col("work_location_c").alias("work_location"))
+    own = cso_tenure_ratio(t, as_of).select("cso_id", "month").join(staff.select("cso_id"), "cso_id")
+    events = contract_events(t, as_of).filter(F.col("kind").isin("sold", "collected") & F.col("person_id").isNotNull())
+    active = events.groupBy(F.col("person_id").alias("cso_id"), F.trunc("event_date", "month").alias("month")).agg(
+        F.max("event_date").alias("_last"))
+    # Months of activity from before the officer's own months still tell when they were last active.
+    months = own.withColumn("_own", F.lit(True)).join(active, ["cso_id", "month"], "full_outer")
+    before = Window.partitionBy("cso_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("cso_id").orderBy("month")
+    months = months.withColumns({
+        "last_activity": F.max("_last").over(before), "_gap": F.count(F.when(F.col("_own"), F.col("_last"))).over(so_far)})
+    idle = months.filter(F.col("_own") & F.col("_last").isNull()).withColumn(
+        "idle_months", F.row_number().over(Window.partitionBy("cso_id", "_gap").orderBy("month")).cast("long"))
+    return idle.join(staff, "cso_id").select(
+        "cso_id", "month", "cso_name", "country", "work_location", "idle_months", "last_activity")

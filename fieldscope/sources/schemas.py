@@ -101,6 +101,14 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "budget_sheet": BUDGET_SHEET,
 }
 
+QA_TASKS = _schema(
+    ("id", S), ("opportunity_c", S), ("evaluation_type_c", S), ("status", S), ("assigned_to_c", S), ("due_date_c", DT),
+    ("created_date", TS), ("_fivetran_deleted", B), ("is_deleted", B),
+)
+
+# Tables that single jobs read besides; the nightly load leaves them out.
+MORE_SCHEMAS: dict[str, T.StructType] = {"qa_tasks": QA_TASKS}
+
 # Tables whose first column is an id that must identify one row.
 KEYED_TABLES = ("contracts", "payment_plans", "instalments", "qa_checks", "timesheets", "staff", "locations", "record_types")
 

@@ -18,7 +18,7 @@ from . import schemas
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table from ``folder/name.parquet`` with its declared schema."""
-    return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(os.path.join(folder, f"{name}.parquet"))
+    return spark.read.schema((schemas.TABLE_SCHEMAS | schemas.MORE_SCHEMAS)[name]).parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 class Tables:
