@@ -368,6 +368,10 @@ def productive_masons_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.productive_masons_monthly(_tables(spark, data_dir))
 
 
+def four_week_comparison(spark: SparkSession, data_dir: str, start=rules.HORIZON_START, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return capacity.four_week_comparison(_tables(spark, data_dir), as_date(start), as_date(as_of))
+
+
 def idle_sales_officers(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
     return sales.idle_sales_officers(_tables(spark, data_dir), as_date(as_of))
 

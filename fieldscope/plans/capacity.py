@@ -22,9 +22,9 @@ from ..functions.columns import floor_at_zero, rounded_sum, safe_div, trimmed
 from ..functions.products import product_text
 from ..operators.calendar import complete_weeks, month_week_calendar, place_in_calendar, with_week
 from ..operators.cash import cash_lines
-from ..operators.contracts import events_from_jobs, job_frame, live_stage
+from ..operators.contracts import contract_master, events_from_jobs, job_frame, live_stage
 from ..functions.dates import wednesdays_in_month
-from ..operators.places import with_place
+from ..operators.places import UNASSIGNED, in_managed_units, with_place
 from ..operators.quality import qa_first_pass
 from ..operators.targets import hierarchy_bridge
 from ..operators.timesheets import LINE_COLUMNS, timesheet_events
@@ -302,3 +302,49 @@ def productive_masons_monthly(t: Tables) -> DataFrame:
         F.sum("pay").alias("approved_pay"),
     )
     return out.select("*", (F.col("masons_productive") / F.col("masons_paid")).alias("pct_productive"))
+
+
+def four_week_comparison(t: Tables, start: _dt.date = rules.HORIZON_START, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Each place's latest four complete weeks beside the four before, for every complete week.
+
+    Weeks run on across months.  Jobs are summed per week and then over a running frame of four; masons do not add up,
+    so each week's masons are handed to the four blocks that hold it and counted there.
+    """
+    weeks = [(m, w, s, e, n) for n, (m, w, s, e) in enumerate(complete_weeks(start, None, as_of))]
+    calendar = t.spark.createDataFrame(weeks, "month date, week_no long, week_start date, week_end date, n int")
+    places = hierarchy_bridge(t).select("country", "level", "name", "unit")
+    units = places.select("country", "unit").distinct()
+
+    def per_week(events: DataFrame) -> DataFrame:
+        return in_managed_units(place_in_calendar(events, calendar, "day"), units).filter(F.col("unit") != UNASSIGNED)
+
+    floor, rwanda = F.col("product_class") == "Floor", F.col("location_country") == rules.RWANDA
+    dated = lambda kind, day: F.struct(F.lit(kind).alias("kind"), day.alias("day"))
+    jobs = contract_master(t).filter((F.col("opportunity_phase") == "1") & (F.col("product_class") != "House")).select(
+        F.col("location_country").alias("country"), F.when(rwanda, F.col("location_territory")).otherwise(F.col("branch")).alias("unit"),
+        F.col("adjusted_square_meters").alias("sqme"), F.inline(F.array(
+            dated("sold", F.col("customer_signed_date")),
+            dated("collected", F.when(floor, F.col("date_50pct_paid")).otherwise(F.col("date_100pct_paid"))),
+            dated("built", F.col("completed_date"))))).filter(F.col("day").isNotNull())
+    kind, keys = F.col("kind"), ["country", "level", "name", "n"]
+    flows = per_week(jobs).groupBy("country", "unit", "n").agg(
+        *(F.count_if(kind == k).alias(k) for k in ("sold", "collected", "built")),
+        F.sum(F.when(kind == "built", F.col("sqme")).otherwise(0.0)).alias("sqme_built"))
+    flows = flows.join(F.broadcast(places), ["country", "unit"]).groupBy(*keys).agg(
+        *(F.sum(c).alias(c) for c in ("sold", "collected", "built", "sqme_built")))
+    work = timesheet_events(t).filter(F.col("kind") == "ts").select("country", "unit", "mason_id", F.col("event_date").alias("day"))
+    present = per_week(work).select("country", "unit", "n", "mason_id").distinct().join(F.broadcast(places), ["country", "unit"])
+    masons = present.select("country", "level", "name", "mason_id", F.explode(F.sequence(F.col("n"), F.col("n") + 3)).alias("n")).groupBy(
+        *keys).agg(F.count_distinct("mason_id").alias("masons"))
+    # Every place in every week: both sides are fixed by targets and parameters.
+    spine = places.select("country", "level", "name").distinct().withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(len(weeks) - 1))))
+    filled = spine.join(F.broadcast(calendar), "n").join(flows, keys, "left").join(masons, keys, "left").fillna(0)
+    place = Window.partitionBy("country", "level", "name").orderBy("n")
+    block = place.rowsBetween(-3, 0)
+    sums = {c: F.sum(c).over(block) for c in ("sold", "collected", "built", "sqme_built")}
+    blocks = filled.withColumns({**sums, "block_start": F.min("week_start").over(block), "block_end": F.col("week_end")})
+    before = lambda c: F.when(F.col("n") >= 7, F.lag(c, 4).over(place))
+    measures = ("sold", "collected", "built", "sqme_built", "masons")
+    return blocks.select(
+        "country", "level", "name", "week_start", "block_start", "block_end", before("block_start").alias("prev_start"),
+        before("block_end").alias("prev_end"), *(c for m in measures for c in (F.col(m), before(m).alias(f"prev_{m}"))))

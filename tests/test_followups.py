@@ -110,3 +110,28 @@ def test_ledger_sets_doubles_and_orphans_apart(spark, tmp_path):
         "1": ("counted", None), "2": ("double", "1"), "3": ("double", "1"), "4": ("counted", None), "5": ("left out", None),
         "6": ("no contract", None), "7": ("no plan", None), "8": ("no plan", None), "0": ("left out", None)}
     assert [tuple(r) for r in cash.cash_ledger_audit(t, audited).collect()] == [("c", 25.0, 15.0, 2, 20.0, 10.0, day)]
+
+
+def test_four_week_blocks(spark, sf_tiny):
+    rows = sorted(jobs.four_week_comparison(spark, sf_tiny, start="2025-11-01").collect(), key=lambda r: r["week_start"])
+    country = [r for r in rows if (r["country"], r["level"]) == ("Kenya", "country")]
+    starts = [r["week_start"] for r in country]
+    assert len(starts) == len(set(starts)) > 40
+    units = {places_key(r["unit"]) for r in jobs.hierarchy_bridge(spark, sf_tiny).collect() if r["country"] == "Kenya"}
+    work = [(r["mason_id"], r["event_date"]) for r in jobs.timesheet_events(spark, sf_tiny).collect()
+            if r["kind"] == "ts" and r["country"] == "Kenya" and places_key(r["unit"]) in units]
+    built = [(r["completed_date"], r["adjusted_square_meters"]) for r in jobs.contract_master(spark, sf_tiny).collect()
+             if r["location_country"] == "Kenya" and r["opportunity_phase"] == "1" and r["product_class"] != "House"
+             and r["completed_date"] and r["branch"] and places_key(r["branch"]) in units]
+    for k, r in enumerate(country):
+        first, last = starts[max(0, k - 3)], r["block_end"]
+        assert r["block_start"] == first
+        assert r["masons"] == len({m for m, d in work if first <= d <= last})
+        assert r["built"] == sum(first <= d <= last for d, _ in built)
+        assert r["sqme_built"] == pytest.approx(sum(area for d, area in built if first <= d <= last))
+        assert (r["prev_masons"], r["prev_built"], r["prev_end"]) == (
+            (country[k - 4]["masons"], country[k - 4]["built"], country[k - 4]["block_end"]) if k >= 7 else (None, None, None))
+
+
+def places_key(unit):
+    return unit.strip().lower().removesuffix("branch").strip()
