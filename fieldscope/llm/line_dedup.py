@@ -3,8 +3,9 @@
 A line is removed where the same line, or one within ``max_edits`` edits of it, stood earlier in the corpus (by
 document id, then by place).  Of two lines within k edits, the shorter one has a segment, when cut into k + 1 of them,
 that stands unchanged in the longer one at nearly the same place.  So every distinct line is indexed by its segments and
-looks up the few substrings that can match them, by length; the pairs found are verified with a banded bit-parallel
-edit distance.
+looks up the few substrings that can match them, by length.  Lines that share a segment but are further apart, such as
+the variants of one sentence, are told apart by a sketch of their characters before they become a pair; the pairs left
+are verified with a banded bit-parallel edit distance.
 
 Defined results: lines shorter than ``min_chars`` always stay, as do null texts; equal rows count as one, and rows
 with equal or null ids but different texts are told apart by their text; an empty table gives no rows.
@@ -97,6 +98,28 @@ def _keys(hashes: WindowHashes, starts: np.ndarray, lengths: np.ndarray, edits:
                 yield fits, mixed(own + (target[fits] * (edits + 1) + k).astype(np.uint64))
 
 
+# A sketch holds the parities of how often characters of 24 classes and pairs of 40 classes occur.
+_CHAR_CLASSES, _PAIR_CLASSES = 24, 40
+
+
+def _sketches(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One 64-bit sketch per line of joined lines."""
+    one, codes = np.uint64(1), codes.astype(np.uint64)
+    bits = one << mixed(codes) % np.uint64(_CHAR_CLASSES)
+    pairs = one << mixed(codes[:-1] << np.uint64(32) | codes[1:]) % np.uint64(_PAIR_CLASSES) + np.uint64(_CHAR_CLASSES)
+    pairs[starts[1:] - 1] = 0  # no pair reaches into the next line
+    bits[:-1] ^= pairs
+    return np.bitwise_xor.reduceat(bits, starts)
+
+
+def _sketches_allow(edits: int) -> Column:
+    """False for lines further apart than ``edits``: an edit changes at most two characters' counts and four pairs'."""
+    apart = F.col("i.sketch").bitwiseXOR(F.col("p.sketch"))
+    chars = (1 << _CHAR_CLASSES) - 1
+    return (F.bit_count(apart.bitwiseAND(F.lit(chars))) <= 2 * edits) & (
+        F.bit_count(apart.bitwiseAND(F.lit(~chars))) <= 4 * edits)
+
+
 def _key_batches(edits: int, min_chars: int, probes: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
@@ -110,10 +133,12 @@ def _key_batches(edits: int, min_chars: int, probes: bool):
                     continue
                 ids = np.array([xxh64_intdigest(line, 42) for line in lines], np.uint64).view(np.int64)
                 lengths = np.array(list(map(len, lines)))
-                hashes = WindowHashes(np.frombuffer("".join(lines).encode("utf-32-le"), "<u4"))
-                for own, keys in _keys(hashes, np.cumsum(lengths) - lengths, lengths, edits, probes):
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[own])],
-                                                     names=["key", "line"])
+                codes, starts = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4"), np.cumsum(lengths) - lengths
+                sketches = _sketches(codes, starts).view(np.int64)
+                for own, keys in _keys(WindowHashes(codes), starts, lengths, edits, probes):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys.view(np.int64)), pa.array(ids[own]), pa.array(sketches[own])],
+                        names=["key", "line", "sketch"])
     return run
 
 
@@ -125,11 +150,14 @@ def _verify(edits: int):
     return run
 
 
+_KEY = "key long, line long, sketch long"
+
+
 def _candidates(texts: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """Pairs (a < b) of line hashes that share a segment, each pair once."""
-    index, probes = (texts.mapInArrow(_key_batches(edits, min_chars, p), "key long, line long") for p in (False, True))
+    """Pairs (a < b) of line hashes that share a segment and have similar sketches, each pair once."""
+    index, probes = (texts.mapInArrow(_key_batches(edits, min_chars, p), _KEY) for p in (False, True))
     return index.alias("i").join(
-        probes.alias("p"), (F.col("i.key") == F.col("p.key")) & (F.col("i.line") != F.col("p.line"))).select(
+        probes.alias("p"), (F.col("i.key") == F.col("p.key")) & (F.col("i.line") != F.col("p.line")) & _sketches_allow(edits)).select(
         F.least("i.line", "p.line").alias("a"), F.greatest("i.line", "p.line").alias("b")).distinct()
 
 

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import corpus
+import numpy as np
 
 from fieldscope.llm import line_dedup as ld
 
@@ -31,6 +32,17 @@ def test_within_edits_matches_the_full_table():
         assert ld.within_edits(a, b, k) == (distance(a, b) <= k)
 
 
+def test_sketches_never_rule_out_a_near_line():
+    rng = random.Random(9)
+    for _ in range(3000):
+        a, k = corpus.sentence(rng, 8), rng.randint(0, 3)
+        b = edited(rng, a, k)
+        n = distance(a, b)
+        codes = np.frombuffer((a + b).encode("utf-32-le"), "<u4")
+        x, y = map(int, ld._sketches(codes, np.array([0, len(a)])))
+        assert ((x ^ y) & 0xFFFFFF).bit_count() <= 2 * n and ((x ^ y) >> 24).bit_count() <= 4 * n
+
+
 def test_removes_lines_that_stood_earlier(spark):
     rng = random.Random(8)
     pool = [corpus.sentence(rng, rng.randint(6, 12)) for _ in range(25)] + ["short line"] * 2
