@@ -44,3 +44,8 @@ def rounded_sum(c: Column | str, digits: int = 0) -> Column:
     half away from zero and returned as a double.
     """
     return F.round(F.sum(col(c).cast("decimal(28,6)")), digits).cast("double")
+
+
+def spread_nulls(key: str, row_id: str) -> Column:
+    """A join key for left joins: nulls, which match nothing, are spread by row instead of meeting in one task."""
+    return F.coalesce(F.col(key), F.concat(F.lit("none "), F.col(row_id)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import rules
-from ..functions.columns import null_if_before
+from ..functions.columns import null_if_before, spread_nulls
 from ..functions.products import contract_product_class, product_text, scored_area
 from ..sources.tables import Tables, live_contracts
 from .places import with_place
@@ -54,7 +54,7 @@ def contract_master(t: Tables) -> DataFrame:
     """The flat contract table: place, product class, equivalent area, people and milestones."""
     df = with_place(master_population(t), t, "umudugudu_c")
     masons = t.staff.select(F.col("id").alias("_mason_id"), F.col("name").alias("mason_name"))
-    df = df.join(masons, F.col("franchisee_mason_building_the_asset_c") == F.col("_mason_id"), "left")
+    df = df.join(masons, spread_nulls("franchisee_mason_building_the_asset_c", "id") == F.col("_mason_id"), "left")
     klass = contract_product_class()
     return df.select(
         F.col("id").alias("opportunity_id"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from .. import rules
-from ..functions.columns import safe_div
+from ..functions.columns import safe_div, spread_nulls
 from ..functions.products import product_class, scored_area
 from ..operators.contracts import completed_population
 from ..operators.targets import budget_long, country_budget
@@ -38,7 +38,7 @@ def completed_value_daily(t: Tables) -> DataFrame:
     cso = staff.select(F.col("_sid").alias("_cso_id"), F.col("_sname").alias("cso_name"))
     mason = staff.select(F.col("_sid").alias("_mason_id"), F.col("_sname").alias("mason_name"))
     df = df.join(cso, F.col("signed_by_employee_c") == F.col("_cso_id"), "left")
-    df = df.join(mason, F.col("franchisee_mason_building_the_asset_c") == F.col("_mason_id"), "left")
+    df = df.join(mason, spread_nulls("franchisee_mason_building_the_asset_c", "id") == F.col("_mason_id"), "left")
     keyed = df.select(
         F.col("place_country").alias("country"),
         F.col("place_branch").alias("branch"),

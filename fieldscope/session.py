@@ -38,8 +38,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and stored state, making sure checkpoints go there.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
-    is.  Only when it is unset (a local session, as in tests) is a scratch
-    folder made, once per process.
+    is; without it, a cluster's session is an error, since its executors share
+    no other folder.  A local session, as in tests, gets a scratch folder, once
+    per process.
     """
     global _LOCAL_SCRATCH
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -47,6 +48,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if _LOCAL_SCRATCH is None:
         _LOCAL_SCRATCH = tempfile.mkdtemp(prefix="fieldscope-ckpt-")
     if not spark.sparkContext.getCheckpointDir():
