@@ -20,7 +20,7 @@ from pyspark.sql.window import Window
 
 BLOCK_CHARS = 1 << 18
 # A source is numbered in parts of about this size, so a hot source is spread over many tasks.
-PART_CHARS = 1 << 24
+PART_CHARS = 1 << 22
 # Weights are rounded to this share of the mix, which keeps the repeating schedule short.
 RESOLUTION = 1000
 
