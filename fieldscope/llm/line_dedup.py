@@ -98,12 +98,12 @@ def _keys(hashes: WindowHashes, starts: np.ndarray, lengths: np.ndarray, edits:
                 yield fits, mixed(own + (target[fits] * (edits + 1) + k).astype(np.uint64))
 
 
-# A sketch holds the parities of how often characters of 24 classes and pairs of 40 classes occur.
-_CHAR_CLASSES, _PAIR_CLASSES = 24, 40
+# A sketch holds the parities of how often characters of 12 classes and pairs of 20 classes occur.
+_CHAR_CLASSES, _PAIR_CLASSES = 12, 20
 
 
 def _sketches(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One 64-bit sketch per line of joined lines."""
+    """One 32-bit sketch per line of joined lines."""
     one, codes = np.uint64(1), codes.astype(np.uint64)
     bits = one << mixed(codes) % np.uint64(_CHAR_CLASSES)
     pairs = one << mixed(codes[:-1] << np.uint64(32) | codes[1:]) % np.uint64(_PAIR_CLASSES) + np.uint64(_CHAR_CLASSES)
