@@ -18,7 +18,10 @@ from fieldscope.session import scratch_root
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognisable language (null texts and texts without a letter)."""
-    judged = language_id.predict_language(docs, language_id.train(docs), keep=tuple(docs.columns))
+    counts = language_id.train(docs.where(F.col("lang") != language_id.UNDETERMINED))
+    if counts.empty:  # without labels no language can be told from another, but letters can
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language_id.predict_language(docs, counts, keep=tuple(docs.columns))
     return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
 
 

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -14,3 +16,11 @@ def test_stages_hand_on_documents(spark, docs, tmp_path):
     # Texts without a letter go first, later copies of a document third.
     assert counts[0] > counts[1] == counts[2] > counts[3] == counts[4]
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == counts[4]
+
+
+def test_documents_without_language_labels_stay(spark, docs, tmp_path):
+    unlabelled = docs.select(COLUMNS).withColumn("lang", F.lit(None).cast("string"))
+    for given in (unlabelled, unlabelled.fillna("und", ["lang"])):
+        kept = corpus_pipeline.keep_known_languages(spark, given, str(tmp_path))
+        want = [r["text"] for r in docs.collect() if r["text"] and any(map(str.isalpha, r["text"]))]
+        assert want and sorted(r["text"] for r in kept.collect()) == sorted(want)
