@@ -40,9 +40,22 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return source_mixing.mix(docs).orderBy("slot", F.xxhash64("doc_id"), "doc_id").select(*docs.columns)
 
 
+def in_stored_order(docs: DataFrame) -> DataFrame:
+    """The rows of stored documents in the order in which they were written: a plain read takes large files first."""
+    file = F.col("_metadata.file_name")
+    part = F.regexp_extract(file, r"^part-(\d+)", 1).try_cast("long")
+    return docs.orderBy(part, file, "_metadata.row_index")
+
+
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, with digests of the ids and of the text decoded from them."""
-    return bpe_text.round_trip_digests(docs, tokenizer_file())
+    """Token ids of every document, with digests of the ids and of the text decoded from them, in the stored order.
+
+    ``position`` grows along that order, so that it can be had again from any copy of the result.
+    """
+    placed = in_stored_order(docs).withColumn("position", F.monotonically_increasing_id())
+    encoded = bpe_text.round_trip_digests(
+        placed.select(F.struct("position", "doc_id").alias("place"), "text"), tokenizer_file(), id_col="place")
+    return encoded.select("place.*", *encoded.columns[1:])
 
 
 STAGES = [

@@ -24,3 +24,16 @@ def test_documents_without_language_labels_stay(spark, docs, tmp_path):
         kept = corpus_pipeline.keep_known_languages(spark, given, str(tmp_path))
         want = [r["text"] for r in docs.collect() if r["text"] and any(map(str.isalpha, r["text"]))]
         assert want and sorted(r["text"] for r in kept.collect()) == sorted(want)
+
+
+def test_tokens_keep_the_order_of_the_mix(spark, tmp_path):
+    # Later files are larger, so a plain read starts with the last one.
+    parts = spark.range(0, 600, 1, 6).selectExpr(
+        "id AS doc_id", "repeat(concat('word ', id, ' '), CAST(1 + id AS int)) AS text")
+    parts.write.parquet(f"{tmp_path}/mix")
+    stored = spark.read.parquet(f"{tmp_path}/mix")
+    assert [r["doc_id"] for r in stored.select("doc_id").collect()] != list(range(600))
+    corpus_pipeline.encode_tokens(spark, stored, str(tmp_path)).write.parquet(f"{tmp_path}/tokens")
+    tokens = spark.read.parquet(f"{tmp_path}/tokens")
+    assert [r["doc_id"] for r in tokens.orderBy("position").collect()] == list(range(600))
+    assert [r["doc_id"] for r in corpus_pipeline.in_stored_order(tokens).collect()] == list(range(600))
