@@ -1,13 +1,13 @@
 """Line deduplication within a few edits, by a segment-partition join.
 
-A line is removed where the same line, or one within ``max_edits`` edits of it, stood earlier in the corpus (by
-document id, then by place).  Of two lines within k edits, the shorter one has a segment, when cut into k + 1 of them,
+A line is removed where the same line stood earlier in the corpus (by document id, then by place), or, from
+``min_chars`` characters on, one within ``edits`` edits of it.  Of two lines within k edits, the shorter one has a segment, when cut into k + 1 of them,
 that stands unchanged in the longer one at nearly the same place.  So every distinct line is indexed by its segments and
 looks up the few substrings that can match them, by length.  Lines that share a segment but are further apart, such as
 the variants of one sentence, are told apart by a sketch of their characters before they become a pair; the pairs left
 are verified with a banded bit-parallel edit distance.
 
-Defined results: lines shorter than ``min_chars`` always stay, as do null texts; equal rows count as one, and rows
+Defined results: blank lines always stay, as do null texts; equal rows count as one, and rows
 with equal or null ids but different texts are told apart by their text; an empty table gives no rows.
 """
 
@@ -24,6 +24,7 @@ from fieldscope.llm.window_hash import WindowHashes, mixed
 from fieldscope.session import checkpointed
 
 MAX_EDITS = 2
+# Shorter lines are compared as a whole: two edits can turn one short line into another that says something else.
 MIN_CHARS = 30
 DOCS_AT_ONCE = 500
 
@@ -188,10 +189,14 @@ def _near_lines(whole: DataFrame, firsts: DataFrame, edits: int, min_chars: int,
         "a", "b", "text_a", "text_b").mapInArrow(_verify(edits), "a long, b long")
 
 
+# A character other than white space, the wide and the unbreakable included.
+_NOT_BLANK = r"[^\s\p{Z}]"
+
+
 def _repeated_lines(whole: DataFrame, edits: int, min_chars: int, id_col: str, text_col: str) -> DataFrame:
     """The lines to remove: ``_line_row`` and ``_line_places``, their numbers in the text, from 0."""
     lines = whole.select(F.col(id_col).alias("doc"), F.col("_line_row").alias("row"), F.posexplode(
-        F.split(text_col, "\n")).alias("place", "text")).where(F.length("text") >= min_chars).select(
+        F.split(text_col, "\n")).alias("place", "text")).where(F.col("text").rlike(_NOT_BLANK)).select(
         F.struct("doc", "row", "place").alias("at"), F.xxhash64("text").alias("line"))
     firsts = lines.groupBy("line").agg(F.min("at").alias("first"), F.count("*").alias("n"))
     pairs = _near_lines(whole, firsts, edits, min_chars, text_col)

@@ -53,16 +53,22 @@ def test_removes_lines_that_stood_earlier(spark):
     for doc_id, text, *_ in rows:
         kept = []
         for line in text.split("\n") if text is not None else ():
-            if len(line) < ld.MIN_CHARS or not any(
-                    abs(len(line) - len(old)) <= 2 and distance(line, old) <= 2 for old in earlier):
+            if not line.strip() or line not in earlier and not (len(line) >= ld.MIN_CHARS and any(
+                    len(old) >= ld.MIN_CHARS and abs(len(line) - len(old)) <= 2 and distance(line, old) <= 2
+                    for old in earlier)):
                 kept.append(line)
-            if len(line) >= ld.MIN_CHARS:
-                earlier.append(line)
+            earlier.append(line)
         want[doc_id] = None if text is None else "\n".join(kept)
     got = ld.dedup_lines(corpus.frame(spark, rows))
     assert {r["doc_id"]: r["text"] for r in got.collect()} == want
 
 
+def test_short_lines_go_where_they_are_repeated_exactly(spark):
+    texts = ["All rights reserved.\n\n \u3000\nx", "All rights reserved\n\n \u3000\nx\nAll rights reserved.", "x"]
+    got = ld.dedup_lines(corpus.frame(spark, [(k, text, None, None, None) for k, text in enumerate(texts)]))
+    assert [r["text"] for r in got.orderBy("doc_id").collect()] == [texts[0], "All rights reserved\n\n \u3000", ""]
+
+
 def test_odd_rows_stay(docs, rows, no_docs):
     got = ld.dedup_lines(docs)
     assert got.columns == docs.columns
