@@ -5,18 +5,40 @@ import pytest
 from fieldscope.llm import source_mixing as m
 
 
+def check_shares(spark, weights, n_slots):
+    """Deal the first slots; every source must stay within a block of its exact target all along."""
+    total = sum(weights.values())
+    rows = [(source, weight, int(n_slots * weight / total) + 2) for source, weight in weights.items()]
+    got = m.schedule(spark.createDataFrame(rows, "source string, weight double, blocks long")).collect()
+    assert Counter(r["source"] for r in got) == {source: n for source, weight, n in rows if weight}
+    assert all(r["release"] <= r["slot"] < r["deadline"] for r in got)
+    turns = {r["slot"]: r["source"] for r in got}
+    assert len(turns) == len(got) and set(range(n_slots)) <= set(turns)
+    taken = Counter()
+    for slot in range(n_slots):
+        taken[turns[slot]] += 1
+        assert all(abs(taken[s] - (slot + 1) * w / total) < 1 + 1e-6 for s, w in weights.items())
+
+
 def test_every_source_stays_within_a_block_of_its_target(spark):
-    targets = spark.createDataFrame([("a", 5.0), ("b", 2.9), (None, 2.0), ("c", 0.1), ("out", 0.0)],
-                                    "source string, weight double")
-    turns = {r["source"]: (set(r["turns"]), r["period"]) for r in m.one_period(targets).collect()}
-    assert set(turns) == {"a", "b", "c", None}
-    period = turns["a"][1]
-    assert sorted(slot for own, _ in turns.values() for slot in own) == list(range(period))
-    for own, _ in turns.values():
-        taken = 0
-        for slot in range(period):
-            taken += slot in own
-            assert abs(taken - (slot + 1) * len(own) / period) < 1
+    check_shares(spark, {"a": 5.0, "b": 2.9, None: 2.0, "c": 0.1, "out": 0.0}, 1000)
+
+
+def test_shares_hold_over_many_slots(spark):
+    # No weight is a round share of the mix, and one is far below a thousandth.
+    check_shares(spark, {"a": 2 ** 0.5, "b": 1.0, "c": 3 ** 0.5 / 10, "d": 0.0007}, 20_000)
+
+
+def test_a_hot_source_keeps_its_share_beside_many_small_ones(spark):
+    check_shares(spark, {"hot": 30.0} | {f"s{k}": 1.0 for k in range(1500)}, 1530)
+
+
+def test_large_corpora_get_larger_blocks(docs, monkeypatch):
+    monkeypatch.setattr(m, "BLOCK_CHARS", 1)
+    monkeypatch.setattr(m, "MAX_BLOCKS", 50)
+    got = m.mix(docs).where("slot IS NOT NULL").collect()
+    assert 10 < len({(r["source"], r["block"]) for r in got}) <= 50 + 4
+    assert all(r["release"] <= r["slot"] < r["deadline"] for r in got)
 
 
 def test_all_documents_get_a_slot_in_their_window(docs, rows, monkeypatch):
