@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldscope.llm import (
-    bpe_text, language_id, line_dedup, quality_ledger, repeated_passages, simhash_dedup,
-    source_mixing, token_files, vector_search,
+    bpe_text, language_id, line_dedup, periodic_runs, quality_ledger, repeated_passages, secret_scan,
+    simhash_dedup, source_mixing, token_alignment, token_files, vector_search,
 )
 from fieldscope.llm.url_filter import UrlRule, judge_urls
 from fieldscope.llm.word_codec import tokenizer_file
@@ -93,3 +93,42 @@ PAGE_RULES = (
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL: rules first, then trees learned from the pages that rules decide."""
     return judge_urls(_table(spark, data_dir, "pages"), PAGE_RULES)
+
+
+# Kinds of secrets that are counted one by one.
+COUNTED_SECRETS = ("assign", "access", "hex")
+
+
+def _span_text(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, with counts and a digest of the three most common kinds."""
+    found = secret_scan.find_secrets(_table(spark, data_dir, "documents"))
+    counts = [F.expr(f"CAST(size(filter(spans, s -> s.kind = '{kind}')) AS bigint) AS n_{kind}")
+              for kind in COUNTED_SECRETS]
+    counted = F.filter("spans", lambda s: s["kind"].isin(*COUNTED_SECRETS))
+    return found.select("doc_id", *counts, F.sha2(_span_text(counted), 256).alias("base_sha256"),
+                        _span_text(F.col("spans")).alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer align in every document."""
+    return token_alignment.link_statistics(
+        _table(spark, data_dir, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """Every document's longest periodic run of words, with digests of all its runs and of the text without repeats."""
+    found = periodic_runs.periodic_runs(docs)
+    # The greatest length first, then the smallest start and period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"], (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"),
+        "longest.length", (-F.col("longest.shorter")).alias("period"),
+        F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
