@@ -38,6 +38,9 @@ TABLE_CHARS = 8_000_000
 # Token pairs with at least this share of all counts go to every task: at most 1 / share of them exist.
 FREQUENT_SHARE = 1 / 250_000
 
+# Distinct words encoded together.
+WORDS_AT_ONCE = 500
+
 # A linked pair is one number: the id of A, then the id of B in this many bits.
 ID_BITS = 20
 
@@ -155,16 +158,34 @@ class TokenAligner:
         return Alignment(a_ids, b_ids, a_ends, b_ends, a_texts, b_texts, a_groups, b_groups)
 
     def _learn(self, words: list[str]) -> None:
-        a_ids = [found.ids for found in self._a.encode_batch_fast(words, add_special_tokens=False)]
-        # B puts a space before every text: the word's own, or one to drop before a line break.
-        b_ids = self._b.encode([word[1:] if word[0] == " " else word for word in words], num_threads=1)
-        for word, a, b in zip(words, a_ids, b_ids):
-            b = b if word[0] == " " else b[1:]
-            # A always gives back what it is given; B may not.
-            same = b"".join(map(self._b_bytes.__getitem__, b)) == word.encode()
-            self._ids[word] = (array("i", a).tobytes(), array("i", b).tobytes()) if same else None
+        # Words that could follow each other in a text are encoded as one, and their ids cut apart again.
+        joinable = [word for word in words if not (word[1:2].isspace() or word[-1].isspace() or len(word) == 1)]
+        for start in range(0, len(joinable), WORDS_AT_ONCE):
+            self._learn_joined(joinable[start:start + WORDS_AT_ONCE])
+        for word in words:
+            if word not in self._ids:
+                self._ids[word] = self._encoded(word)
             self._chars += len(word)
 
+    def _encoded(self, text: str) -> tuple[bytes, bytes] | None:
+        """Ids of a text that starts with a space or line break; None when B does not give it back as it was."""
+        a = self._a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        # B puts a space before every text: the text's own, or one to drop before a line break.
+        b = self._b.encode(text[1:]) if text[0] == " " else self._b.encode(text)[1:]
+        if b"".join(map(self._b_bytes.__getitem__, b)) != text.encode():
+            return None
+        return array("i", a).tobytes(), array("i", b).tobytes()
+
+    def _learn_joined(self, words: list[str]) -> None:
+        encoded = self._encoded("".join(words))
+        if encoded:
+            ends = np.cumsum([len(word.encode()) for word in words])
+            parts = []
+            for raw, sizes in zip(encoded, (self._a_sizes, self._b_sizes)):
+                cuts = 4 * (np.searchsorted(np.cumsum(sizes[np.frombuffer(raw, np.int32)]), ends) + 1)
+                parts.append([raw[start:end] for start, end in zip([0, *cuts[:-1].tolist()], cuts.tolist())])
+            self._ids.update(zip(words, zip(*parts)))
+
 
 class GroupWriter:
     """Writes groups as text: ids joined by commas, A and B apart by a bar, groups apart by semicolons."""
