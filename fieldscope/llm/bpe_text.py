@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding of a corpus.
 
 Texts are cut into words, each distinct word of a worker's share is encoded once, and the ids come back by the
-position of the word; decoding joins ids with their pieces (see :mod:`fieldscope.llm.word_codec`).  The word table
-stays with the worker: nothing is shuffled, and its size is bounded.
+position of the word; decoding joins ids with their pieces (see :mod:`fieldscope.llm.word_codec`).  Each task has a
+word table of bounded size: nothing is shuffled.
 
 Defined results: a null text is encoded as an empty one; repeated rows are encoded one by one; an empty table gives
 no rows.
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldscope.llm.word_codec import load_pieces, word_table
+from fieldscope.llm.word_codec import WordTable, load_pieces
 
 DOCS_AT_ONCE = 1000
 
@@ -33,8 +33,9 @@ def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row its id and ``ids``, the token ids of the whole text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = WordTable(tokenizer_path)
         for part in _in_parts(batches):
-            encoded = word_table(tokenizer_path).encode(part.column(1).to_pylist())
+            encoded = table.encode(part.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([part.column(0), _id_lists(encoded)], names=["doc", "ids"])
     return _renamed(docs, run, "ids array<int>", id_col, text_col)
 
@@ -76,9 +77,10 @@ def round_trip_digests(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, digits = _piece_table(tokenizer_path)
+        table = WordTable(tokenizer_path)
         for part in _in_parts(batches):
             rows = []
-            encoded = word_table(tokenizer_path).encode(part.column(1).to_pylist())
+            encoded = table.encode(part.column(1).to_pylist())
             for raw in encoded:
                 ids = np.frombuffer(raw, "<u4").tolist()
                 decoded = b"".join(map(pieces.__getitem__, ids)).decode(errors="replace").encode()

@@ -12,7 +12,6 @@ score 0; equal code lengths go to the alphabetically first language.  Repeated r
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -132,14 +131,9 @@ class _CodeLengths:
         return total
 
 
-@lru_cache(maxsize=1)
-def _code_lengths(model) -> _CodeLengths:
-    return _CodeLengths(model.value)
-
-
 def _predict_batches(model, text_at: int, kept: list[int]):
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = _code_lengths(model) if len(model.value) else None
+        lengths = _CodeLengths(model.value) if len(model.value) else None
         for batch in batches:
             found = [_predict(lengths, text.as_py()) for text in batch.column(text_at)]
             yield pa.RecordBatch.from_arrays(

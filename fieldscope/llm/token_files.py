@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fieldscope.llm.word_codec import load_pieces, word_table
+from fieldscope.llm.word_codec import WordTable, load_pieces
 
 SEQ_LEN = 2048
 BATCH_ROWS = 256
@@ -76,7 +76,7 @@ def _write_part(tokenizer_path: str, folder: str, end_id: int, seq_len: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         store, root = fs.FileSystem.from_uri(folder)
-        table = word_table(tokenizer_path)
+        table = WordTable(tokenizer_path)
         id_type = np.dtype("<u2") if len(load_pieces(tokenizer_path)) <= 1 << 16 else np.dtype("<u4")
         path = f"{folder}/part-{task.partitionId():06d}-{task.taskAttemptId()}.arrow"
         own = f"{root}/{path.rpartition('/')[2]}"

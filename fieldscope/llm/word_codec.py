@@ -14,8 +14,10 @@ from functools import lru_cache
 
 import numpy as np
 
-# Words kept by a worker before it starts a new table, which bounds its memory at any size of corpus.
-TABLE_WORDS = 1_000_000
+# Memory for the words that a task keeps, by estimate, before it starts a new table.
+TABLE_BYTES = 100_000_000
+# What a word takes beside its characters and ids: two objects and its place in the table.
+_ENTRY_BYTES = 170
 # Longer words are rare and unlikely to come back; they are encoded but not kept.
 KEPT_WORD_CHARS = 64
 
@@ -63,25 +65,36 @@ def load_pieces(path: str) -> list[bytes]:
     return pieces
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(path: str) -> tuple:
+    """The tokenizer of a file and the number of bytes of each of its ids."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, np.array([len(piece) for piece in load_pieces(path)])
+
+
 class WordTable:
-    """Distinct words with their ids as little-endian unsigned 32-bit integers, filled as new words turn up."""
+    """Distinct words with their ids as little-endian unsigned 32-bit integers, filled as new words turn up.
+
+    A table belongs to one task and goes with it, so that workers used again by later stages start without it.
+    """
 
     def __init__(self, path: str):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._piece_bytes = np.array([len(piece) for piece in load_pieces(path)])
+        self._tokenizer, self._piece_bytes = _tokenizer(path)
         self._ids: dict[str, bytes] = {}
+        self._size = 0
         self._long_words: list[str] = []
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text (null: none); every word that the table lacks is encoded once."""
-        if len(self._ids) > TABLE_WORDS:
+        if self._size > TABLE_BYTES:
             self._ids.clear()
+            self._size = 0
         split = [split_words(text or "") for text in texts]
         known = self._ids
         self._add({word for words in split for word in words if word not in known})
@@ -104,7 +117,9 @@ class WordTable:
             known[word] = np.array(found.ids, "<u4").tobytes()
         for word in ended:
             known[word] = known[word[:-1]] + known[word[-1]]
-        self._long_words = [word for word in {*wanted, *ended} if len(word) > KEPT_WORD_CHARS]
+        added = {*wanted, *ended}
+        self._size += sum(_ENTRY_BYTES + len(word) + len(known[word]) for word in added)
+        self._long_words = [word for word in added if len(word) > KEPT_WORD_CHARS]
 
     def _encode_joined(self, words: list[str]) -> list[bytes]:
         made: list[bytes] = []
@@ -118,9 +133,3 @@ class WordTable:
             raw = ids.tobytes()
             made += [raw[a:b] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist())]
         return made
-
-
-@lru_cache(maxsize=2)
-def word_table(path: str) -> WordTable:
-    """The worker's own table for a tokenizer file."""
-    return WordTable(path)

@@ -37,3 +37,22 @@ def test_tokens_keep_the_order_of_the_mix(spark, tmp_path):
     tokens = spark.read.parquet(f"{tmp_path}/tokens")
     assert [r["doc_id"] for r in tokens.orderBy("position").collect()] == list(range(600))
     assert [r["doc_id"] for r in corpus_pipeline.in_stored_order(tokens).collect()] == list(range(600))
+
+
+def test_language_stage_names_unlabelled_documents(spark, tmp_path):
+    # Made-up sentences of two languages; every fifth document has no label, or one that says nothing.
+    words = {"en": "the river walks over green stones and early bread with the quiet song".split(),
+             "de": "der fluss geht über grüne steine und frühes brot mit dem stillen lied".split()}
+    rows = []
+    for k in range(200):
+        lang = ("en", "de")[k % 2]
+        text = " ".join(words[lang][(k * 7 + j * (1 + k % 5)) % 12] for j in range(20))
+        rows.append((k, text, (None, "und")[k % 2] if k % 5 == 0 else lang, "s", len(text)))
+    docs = spark.createDataFrame([*rows, (200, "12 34", "en", "s", 5)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = {r["doc_id"]: r["lang"] for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()}
+    assert kept == {k: ("en", "de")[k % 2] for k in range(200)}
+
+
+def test_no_documents(spark, docs, tmp_path):
+    docs.select(COLUMNS).where("false").write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
