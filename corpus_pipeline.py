@@ -17,12 +17,19 @@ from fieldscope.session import scratch_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language (null texts and texts without a letter)."""
-    counts = language_id.train(docs.where(F.col("lang") != language_id.UNDETERMINED))
+    """Drop documents without a recognisable language and name the language of those without a label.
+
+    Null texts and texts without a letter go.  A label that is there stays; a null or undetermined one is replaced by
+    the prediction, so that later stages find a language in every document once any label was there to learn from.
+    """
+    labelled = F.col("lang") != language_id.UNDETERMINED
+    counts = language_id.train(docs.where(labelled))
     if counts.empty:  # without labels no language can be told from another, but letters can
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language_id.predict_language(docs, counts, keep=tuple(docs.columns))
-    return judged.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    named = judged.where(F.col("lang_pred") != language_id.UNDETERMINED).withColumn(
+        "lang", F.when(labelled, F.col("lang")).otherwise(F.col("lang_pred")))
+    return named.select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
