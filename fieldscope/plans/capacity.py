@@ -25,6 +25,7 @@ from ..operators.cash import cash_lines
 from ..operators.contracts import contract_master, events_from_jobs, job_frame, live_stage
 from ..functions.dates import wednesdays_in_month
 from ..operators.places import UNASSIGNED, in_managed_units, with_place
+from ..operators.presence import rolling_head_count
 from ..operators.quality import qa_first_pass
 from ..operators.targets import hierarchy_bridge
 from ..operators.timesheets import LINE_COLUMNS, timesheet_events
@@ -214,40 +215,24 @@ def rolling_distinct_masons(
 ) -> DataFrame:
     """Distinct masons working and paid per country over the latest four complete weeks and the four before.
 
-    Each person-week is sent to the eight block ends it feeds (four as the
-    current block, four as the previous), then counted once per block.
+    A mason enters the count with a week of work or pay and leaves it four weeks after the last one.
     """
     weeks = numbered_complete_weeks(t, start, end, as_of)
-    n_weeks = weeks.agg(F.max("idx")).withColumnRenamed("max(idx)", "max_idx")
     ev = place_in_calendar(timesheet_events(t), weeks, "event_date")
-    pw = ev.select("country", "mason_id", "kind", "idx").distinct()
-    feeds = F.array(*[
-        F.struct(F.lit(k).alias("shift"), F.lit("cur" if k < 4 else "prev").alias("block")) for k in range(8)
-    ])
-    fed = pw.select("country", "mason_id", "kind", "idx", F.inline(feeds)).select(
-        "country", "mason_id", "kind", "block", (F.col("idx") + F.col("shift")).alias("w")
-    ).distinct()
-    counts = fed.groupBy("country", "w").agg(
-        F.count_if((F.col("block") == "cur") & (F.col("kind") == "ts")).alias("working_4w"),
-        F.count_if((F.col("block") == "cur") & (F.col("kind") == "pay")).alias("paid_4w"),
-        F.count_if((F.col("block") == "prev") & (F.col("kind") == "ts")).alias("working_prev_4w"),
-        F.count_if((F.col("block") == "prev") & (F.col("kind") == "pay")).alias("paid_prev_4w"),
-    )
-    # Every country with facts × every complete week: each country row carries the (parameter-derived)
-    # week list inline, so no join is needed to build the grid.
-    week_list = F.array(*[F.struct(F.lit(i).alias("w"), F.lit(ws).alias("week_start"))
-                          for i, (_, _, ws, _) in enumerate(complete_weeks(start, end, as_of))])
+    seen = ev.select("country", "mason_id", "kind", F.col("idx").alias("w")).distinct()
+    # Every country with facts × every complete week × both kinds: each country carries the (parameter-derived)
+    # list inline, so no join is needed to build the grid.
+    week_list = F.array(*[F.struct(F.lit(i).alias("w"), F.lit(ws).alias("week_start"), F.lit(kind).alias("kind"))
+                          for i, (_, _, ws, _) in enumerate(complete_weeks(start, end, as_of)) for kind in ("ts", "pay")])
     grid = ev.select("country").distinct().select("country", F.inline(week_list))
-    df = grid.join(counts, ["country", "w"], "left").fillna(0, subset=["working_4w", "paid_4w", "working_prev_4w", "paid_prev_4w"])
-    full_prev = F.col("w") >= 7
-    return df.select(
-        "country", "week_start",
-        F.least(F.col("w") + 1, F.lit(4)).cast("long").alias("weeks_in_block"),
-        F.col("working_4w").cast("long").alias("working_4w"),
-        F.col("paid_4w").cast("long").alias("paid_4w"),
-        F.when(full_prev, F.col("working_prev_4w")).otherwise(0).cast("long").alias("working_prev_4w"),
-        F.when(full_prev, F.col("paid_prev_4w")).otherwise(0).cast("long").alias("paid_prev_4w"),
-    )
+    counts = rolling_head_count(seen, grid, ["country", "kind"], "mason_id", "w", 4)
+    week_starts = weeks.select(F.col("idx").alias("w"), "week_start")
+    # The block before counts only once it is whole.
+    heads = {"4w": F.col("heads"), "prev_4w": F.when(F.col("w") >= 7, F.col("heads_before")).otherwise(0)}
+    return counts.join(F.broadcast(week_starts), "w").groupBy("country", "week_start").agg(
+        F.least(F.max("w") + 1, F.lit(4)).cast("long").alias("weeks_in_block"),
+        *(F.sum(F.when(F.col("kind") == kind, value).otherwise(0)).cast("long").alias(f"{name}_{block}")
+          for block, value in heads.items() for kind, name in (("ts", "working"), ("pay", "paid"))))
 
 
 def territory_attainment_rank(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
@@ -308,7 +293,7 @@ def four_week_comparison(t: Tables, start: _dt.date = rules.HORIZON_START, as_of
     """Each place's latest four complete weeks beside the four before, for every complete week.
 
     Weeks run on across months.  Jobs are summed per week and then over a running frame of four; masons do not add up,
-    so each week's masons are handed to the four blocks that hold it and counted there.
+    so they are counted as they enter and leave the running block.
     """
     weeks = [(m, w, s, e, n) for n, (m, w, s, e) in enumerate(complete_weeks(start, None, as_of))]
     calendar = t.spark.createDataFrame(weeks, "month date, week_no long, week_start date, week_end date, n int")
@@ -334,10 +319,10 @@ def four_week_comparison(t: Tables, start: _dt.date = rules.HORIZON_START, as_of
         *(F.sum(c).alias(c) for c in ("sold", "collected", "built", "sqme_built")))
     work = timesheet_events(t).filter(F.col("kind") == "ts").select("country", "unit", "mason_id", F.col("event_date").alias("day"))
     present = per_week(work).select("country", "unit", "n", "mason_id").distinct().join(F.broadcast(places), ["country", "unit"])
-    masons = present.select("country", "level", "name", "mason_id", F.explode(F.sequence(F.col("n"), F.col("n") + 3)).alias("n")).groupBy(
-        *keys).agg(F.count_distinct("mason_id").alias("masons"))
     # Every place in every week: both sides are fixed by targets and parameters.
     spine = places.select("country", "level", "name").distinct().withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(len(weeks) - 1))))
+    seen = present.select("country", "level", "name", "mason_id", "n").distinct()
+    masons = rolling_head_count(seen, spine, ["country", "level", "name"], "mason_id", "n", 4).select(*keys, F.col("heads").alias("masons"))
     filled = spine.join(F.broadcast(calendar), "n").join(flows, keys, "left").join(masons, keys, "left").fillna(0)
     place = Window.partitionBy("country", "level", "name").orderBy("n")
     block = place.rowsBetween(-3, 0)
