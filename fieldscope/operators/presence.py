@@ -23,16 +23,14 @@ def week_mask(weeks) -> int:
     return sum(1 << week - 1 for week in set(weeks))
 
 
-def week_bits(way: Column, week_no: str) -> Column:
-    """All weeks of a group in which ``way`` (a number from 0) holds, as four bits per way; null ways count for nothing."""
-    place = F.expr(f"CAST({week_no} AS int) - 1")
-    return F.bit_or(F.call_function("shiftleft", F.lit(1), (way * len(WEEKS) + place).cast("int")))
+def week_bits(way: str, week_no: str) -> Column:
+    """All weeks of a group in which ``way`` (SQL for a number from 0) holds, as four bits per way; null ways count for nothing."""
+    return F.expr(f"bit_or(shiftleft(1, CAST({len(WEEKS)} * ({way}) + {week_no} - 1 AS int)))")
 
 
-def seen_in(seen: str, way: int, mask: Column) -> Column:
-    """Whether someone was present in this way in any week of the mask; false where either is null."""
-    own = F.shiftright(seen, way * len(WEEKS)).bitwiseAND(mask.cast("int"))
-    return F.coalesce(own != 0, F.lit(False))
+def seen_in(way: int, mask: int | str) -> str:
+    """SQL that is true for those whose ``seen`` shows them present in this way in any week of the mask, else false."""
+    return f"coalesce((shiftright(seen, {way * len(WEEKS)}) & {mask}) <> 0, false)"
 
 
 def rolling_head_count(seen: DataFrame, grid: DataFrame, groups: list[str], person: str, week: str, width: int) -> DataFrame:

@@ -16,6 +16,8 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
+    # Do not record the caller's line for every column expression: large plans are built much faster without.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Remove a checkpoint's files once nothing refers to it, so the shared folder does not grow run after run.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
