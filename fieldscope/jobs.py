@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from . import rules
 from .functions.dates import as_date
 from .operators import calendar, cash, contracts, places, quality, targets, timesheets
-from .plans import board, capacity, catalog, finance, journey, masons, nightly, officers, reviews, rosters, sales, scorecard, weekly
+from .plans import board, capacity, catalog, customers, evaluations, finance, hindsight, journey, masons, nightly, officers, reviews, rosters, sales, scorecard, weekly
 from .session import scratch_path
 from .sources import loader, stored
 from .sources.tables import Tables
@@ -294,9 +294,16 @@ def journey_grid(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF,
     return board.journey_grid(_tables(spark, data_dir), as_date(as_of), measure)
 
 
-def journey_worklist(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF, bucket=None, search=None,
-                     page: int = 1, page_size=None) -> DataFrame:
-    return board.journey_worklist(_tables(spark, data_dir), as_date(as_of), bucket, search, page, page_size)
+def journey_worklist(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF, bucket: str | None = None, search: str | None = None,
+                     page: int = 1, page_size: int | None = None) -> DataFrame:
+    """``search`` finds any part of a customer's name, phone number or sales officer in the stored search table."""
+    found = None
+    if search:
+        path = _work_dir(spark, "customer_search", None, data_dir)
+        if stored.manifest(spark, path) is None:
+            customers.store_search_table(_tables(spark, data_dir), path)
+        found = customers.find_customers(spark, path, [search])
+    return board.journey_worklist(_tables(spark, data_dir), as_date(as_of), bucket, found, page, page_size)
 
 
 def pending_evaluations(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
@@ -403,6 +410,40 @@ def cash_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cash.cash_ledger_audit(t, audited)
 
 
+def qa_task_closure(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return evaluations.qa_task_closure(_tables(spark, data_dir), as_date(as_of))
+
+
+def customer_search(spark: SparkSession, data_dir: str, terms: tuple[str, ...] = ("MBE", "nyá ko", "07 82"),
+                    table_path: str | None = None) -> DataFrame:
+    """Store the search table anew and look the terms up in it."""
+    path = table_path or _work_dir(spark, "customer_search", None, data_dir)
+    customers.store_search_table(_tables(spark, data_dir), path)
+    return customers.find_customers(spark, path, terms)
+
+
+def refresh_changed_months(spark: SparkSession, data_dir: str, last_run=_dt.date(2026, 10, 1), as_of=rules.DEFAULT_AS_OF,
+                           table_path: str | None = None) -> DataFrame:
+    path = table_path or _work_dir(spark, "territory_capacity_by_change", None, data_dir)
+    return nightly.refresh_changed_months(_tables(spark, data_dir), path, as_date(last_run), as_date(as_of))
+
+
+def staffing_gap_cause(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return reviews.staffing_gap_cause(_tables(spark, data_dir), as_date(as_of))
+
+
+def unit_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.unit_name_suggestions(_tables(spark, data_dir))
+
+
+def waiting_time_curves(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return hindsight.waiting_time_curves(_tables(spark, data_dir), as_date(as_of))
+
+
+def month_restatements(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    return hindsight.month_restatements(_tables(spark, data_dir), as_date(as_of))
+
+
 def sql_catalog(spark: SparkSession, data_dir: str, territory=None, month=None) -> DataFrame:
     """Read the territory capacity job by its SQL name; see :func:`fieldscope.plans.catalog.query_jobs`."""
     return catalog.query_jobs(spark, data_dir, PUBLISHED, catalog.TERRITORY_MONTH_SQL, territory=territory, month=as_date(month))

@@ -33,33 +33,53 @@ from ..sources.tables import Tables, distinct_copies, live_contracts, not_true
 from .masons import weekly_bar
 
 
-def territory_capacity_monthly(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
-    """Rwandan territory × month builds, distinct masons on timesheets, signed mason gap and builds per mason."""
-    last_month = as_of.replace(day=1)
-    c = with_place(live_contracts(t), t, "umudugudu_c").filter(
+def _counted_builds(t: Tables) -> DataFrame:
+    """Completed Rwandan phase-1 contracts with their ``month`` and territory."""
+    return with_place(live_contracts(t), t, "umudugudu_c").filter(
         (F.col("place_country") == rules.RWANDA)
         & (F.col("phase_c") == "1")
         & live_stage()
         & F.col("date_associated_project_completed_c").isNotNull()
         & F.col("place_territory").isNotNull()
-    )
+    ).withColumn("month", F.trunc("date_associated_project_completed_c", "month"))
+
+
+def _counted_lines(t: Tables) -> DataFrame:
+    """Rwandan timesheet lines with a mason and an end date, with their ``month``; copies of a line are still there."""
+    return t.timesheets.filter(
+        not_true("fivetran_deleted") & not_true("is_deleted") & (F.col("country") == rules.RWANDA)
+        & F.col("mason_id").isNotNull() & F.col("end_date").isNotNull() & trimmed("territory").isNotNull()
+    ).withColumn("month", F.trunc("end_date", "month"))
+
+
+def months_touched_since(t: Tables, since: _dt.date) -> list[_dt.date]:
+    """Months in which territory capacity counts a contract or timesheet line that was replicated since a day."""
+    new = F.col("_fivetran_synced") >= F.lit(since).cast("timestamp")
+    months = _counted_builds(t).filter(new).select("month").unionByName(_counted_lines(t).filter(new).select("month"))
+    return sorted(row["month"] for row in months.distinct().collect())
+
+
+def territory_capacity_monthly(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF, months: list[_dt.date] | None = None) -> DataFrame:
+    """Rwandan territory × month builds, distinct masons on timesheets, signed mason gap and builds per mason.
+
+    With ``months`` only those are computed.
+    """
+    last_month = as_of.replace(day=1)
+    wanted = F.lit(True) if months is None else F.col("month").isin(months)
+    c = _counted_builds(t).filter(wanted)
     text = F.lower(product_text())
     weight = F.when(text.isNull() | text.contains("floor"), F.lit(rules.FLOOR_WEIGHT)).otherwise(F.lit(rules.OTHER_WEIGHT))
-    month = F.trunc("date_associated_project_completed_c", "month").alias("month")
-    builds = c.groupBy(month, F.col("place_territory").alias("territory")).agg(
+    builds = c.groupBy("month", F.col("place_territory").alias("territory")).agg(
         F.count(F.lit(1)).alias("builds_completed"),
         rounded_sum(F.coalesce(F.col("total_square_meters_c"), F.lit(0.0)) * weight).alias("sqme_built"),
     )
     # Alphabetically first village district: reduce to distinct names first (hash), then take the minimum.
-    districts = c.groupBy(month, F.col("place_territory").alias("territory"), F.col("place_district").alias("district")).count()
+    districts = c.groupBy("month", F.col("place_territory").alias("territory"), F.col("place_district").alias("district")).count()
     districts = districts.groupBy("month", "territory").agg(F.min("district").alias("district"))
     builds = builds.join(districts, ["month", "territory"], "left")
-    ts = t.timesheets.filter(
-        not_true("fivetran_deleted") & not_true("is_deleted")
-        & (F.col("country") == rules.RWANDA) & F.col("mason_id").isNotNull() & F.col("end_date").isNotNull()
-    ).transform(lambda df: distinct_copies(df, LINE_COLUMNS))
-    ts = ts.select(F.trunc("end_date", "month").alias("month"), trimmed("territory").alias("territory"), "mason_id", "sqm")
-    masons = ts.filter(F.col("territory").isNotNull()).groupBy("month", "territory").agg(
+    ts = distinct_copies(_counted_lines(t).filter(wanted), ["month", "territory", "mason_id", "sqm"])
+    ts = ts.withColumn("territory", trimmed("territory"))
+    masons = ts.groupBy("month", "territory").agg(
         F.count_distinct("mason_id").alias("masons_active"),
         rounded_sum("sqm").alias("mason_sqm"),
     )

@@ -16,7 +16,7 @@ from ..operators.targets import branch_capacity_targets, country_budget
 from ..sources import sinks, stored
 from ..sources.loader import load_replicated_tables, loaded_folder
 from ..sources.tables import Tables
-from .capacity import territory_capacity_monthly
+from .capacity import months_touched_since, territory_capacity_monthly
 from .finance import branch_financials, completed_value_daily, country_financials
 
 TERRITORY_CAPACITY_STORED = T.StructType([
@@ -52,6 +52,26 @@ def refresh_recent_months(
     return stored.read_table(spark, table_path, TERRITORY_CAPACITY_STORED)
 
 
+def refresh_changed_months(t: Tables, table_path: str, last_run: _dt.date, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Keep a stored territory capacity table right by recomputing just the months that rows since ``last_run`` touch.
+
+    Pay approved five months late changes a month of five months ago; this finds it by the day its row was replicated.
+    The table starts from the rows before ``last_run``.  All touched months are replaced by one commit, so a run that
+    stops leaves every month as it was.  ``refreshed`` marks the rows of touched months.
+    """
+    def before(table: DataFrame) -> DataFrame:
+        return table.filter(F.col("_fivetran_synced") < F.lit(last_run).cast("timestamp"))
+
+    if stored.manifest(t.spark, table_path) is None:
+        earlier = t.with_tables(contracts=before(t.contracts), timesheets=before(t.timesheets))
+        stored.replace_partitions(territory_capacity_monthly(earlier, as_of), table_path, F.col("month"))
+    touched = months_touched_since(t, last_run)
+    if touched:
+        stored.replace_partitions(territory_capacity_monthly(t, as_of, touched), table_path, F.col("month"), touched)
+    schema = T.StructType([field for field in TERRITORY_CAPACITY_STORED if field.name != "built_at"])
+    return stored.read_table(t.spark, table_path, schema).withColumn("refreshed", F.col("month").isin(touched))
+
+
 def export_completed_value(t: Tables, out_dir: str, sep: str = ",") -> DataFrame:
     """Export the daily completed-value table as delimited text, one folder per country, and read it back."""
     df = completed_value_daily(t)

@@ -10,17 +10,21 @@ from pyspark.sql import Window
 
 from .. import rules
 from ..functions import dates
+from ..functions.columns import safe_div
 from ..functions.products import contract_product_class
 from ..operators.cash import cash_lines
-from ..operators.contracts import completed_population, master_population, without_contractors
+from ..operators.contracts import completed_population, contract_master, master_population, without_contractors
 from ..operators.quality import qa_officer_check, with_stage
 from ..operators.places import UNASSIGNED, in_managed_units, with_place
-from ..operators.timesheets import approved_lines
+from ..operators.targets import hierarchy_bridge
+from ..operators.timesheets import approved_lines, timesheet_events
 from ..sources.tables import Tables, live_qa_checks
 from .scorecard import capacity_period, unit_bridge
 from .weekly import capacity_weekly
 
 TREND_WEEKS = 5
+# Builds a month that one mason is expected to finish.
+MASON_BUILDS_PER_MONTH = 4
 
 
 def attainment_trend(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF, country: str | None = None) -> DataFrame:
@@ -188,3 +192,54 @@ def qa_agreement(t: Tables, window_start: _dt.date | None = None) -> DataFrame:
     out = by_lead.withColumn("level", F.lit("lead")).unionByName(total)
     return out.select("level", "country", F.col("stage_name").alias("stage"), F.col("evaluator_c").alias("lead_id"), "lead_name",
                       "pairs", "matches", (F.col("matches") / F.col("pairs")).alias("match_rate"))
+
+
+def staffing_gap_cause(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Whether a place misses its month for want of people or of output per person, for masons and sales officers.
+
+    The output gap is how many of the people wanted their output would not have taken at the standard; the larger gap
+    names the cause, people first.
+    """
+    months = capacity_period(t, None, None, None, as_of, quarters=False).filter(
+        (F.col("week_key") == "1234") & F.col("min_masons").isNotNull())
+    sales_target = F.lit(rules.SALES_FACTOR) * F.col("build_target")
+    roles = F.array(
+        F.struct(F.lit("mason").alias("role"), F.col("min_masons").alias("required"), F.col("masons_total").alias("in_place"),
+                 F.col("masons_to_hire").alias("people_gap"), (F.col("contracts_built") / MASON_BUILDS_PER_MONTH).alias("needed")),
+        F.struct(F.lit("sales officer").alias("role"), F.col("min_csos").cast("double").alias("required"), F.col("csos_active").alias("in_place"),
+                 F.col("csos_short").cast("double").alias("people_gap"), safe_div(F.col("min_csos") * F.col("contracts_sold"), sales_target).alias("needed")))
+    # Where nothing can be said about output (needed is null), the greatest of null and 0 is 0.
+    rows = months.select("country", "level", "name", "month", F.inline(roles)).withColumn(
+        "output_gap", F.greatest(F.col("required") - F.col("needed"), F.lit(0.0)))
+    people = (F.col("people_gap") > 0) & (F.col("people_gap") >= F.col("output_gap"))
+    cause = F.when(people, "people").when(F.col("output_gap") > 0, "output").otherwise("none")
+    return rows.select("country", "level", "name", "month", "role", "required", F.col("in_place").cast("long").alias("in_place"),
+                       "people_gap", "output_gap", cause.alias("cause"))
+
+
+def unit_name_suggestions(t: Tables) -> DataFrame:
+    """Place names that match no managed unit, what they hold back, and the unit they most likely mean.
+
+    The suggestion is the unit of the country that takes the fewest edits, compared without case and ``Branch``.
+    """
+    def plain(name):
+        return F.regexp_replace(F.trim(F.lower(name)), " branch$", "")
+
+    units = hierarchy_bridge(t).select("country", "unit").distinct()
+    typed = contract_master(t).filter(F.col("location_country").isin(*rules.COUNTRIES)).groupBy(
+        F.col("location_country").alias("country"),
+        F.when(F.col("location_country") == rules.RWANDA, F.col("location_territory")).otherwise(F.col("branch")).alias("name")).agg(
+        F.count("*").alias("contracts"), F.sum(F.coalesce("total_amount", F.lit(0.0))).alias("contract_value"))
+    lines = timesheet_events(t).select("country", F.col("unit").alias("name"), "line_id").distinct().groupBy("country", "name").agg(
+        F.count("*").alias("timesheet_lines"))
+    # From here on one row per name, however many rows carry it.
+    names = typed.unionByName(lines, allowMissingColumns=True).groupBy("country", "name").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("contracts", "contract_value", "timesheet_lines")))
+    unmatched = names.join(F.broadcast(units.withColumnRenamed("unit", "name")), ["country", "name"], "left_anti")
+    choices = units.groupBy("country").agg(F.collect_list("unit").alias("units"))
+    nearest = F.array_min(F.transform("units", lambda unit: F.struct(
+        F.levenshtein(plain(unit), plain(F.col("name"))).alias("distance"), unit.alias("unit"))))
+    best = F.when(F.col("name").isNotNull(), nearest)
+    return unmatched.join(F.broadcast(choices), "country", "left").withColumn("best", best).select(
+        "country", "name", "contracts", "contract_value", "timesheet_lines", F.col("best.unit").alias("suggestion"),
+        F.col("best.distance").cast("long").alias("distance"))

@@ -106,8 +106,12 @@ QA_TASKS = _schema(
     ("created_date", TS), ("_fivetran_deleted", B), ("is_deleted", B),
 )
 
+CUSTOMERS = _schema(
+    ("opportunity_id", S), ("customer_name", S), ("customer_phone", S), ("customer_mobile_phone", S), ("customer_sales_officer_name", S),
+)
+
 # Tables that single jobs read besides; the nightly load leaves them out.
-MORE_SCHEMAS: dict[str, T.StructType] = {"qa_tasks": QA_TASKS}
+MORE_SCHEMAS: dict[str, T.StructType] = {"qa_tasks": QA_TASKS, "customers": CUSTOMERS}
 
 # Tables whose first column is an id that must identify one row.
 KEYED_TABLES = ("contracts", "payment_plans", "instalments", "qa_checks", "timesheets", "staff", "locations", "record_types")
