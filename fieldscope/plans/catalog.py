@@ -8,7 +8,7 @@ parameters where a null means "all".
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,3 +31,17 @@ FROM territory_capacity_monthly
 WHERE (:territory IS NULL OR territory = :territory)
   AND (:month IS NULL OR month = :month)
 """
+
+
+def publish_function(result: DataFrame, name: str, filters: Sequence[str]) -> None:
+    """Make a result a table function of SQL: ``SELECT * FROM name(p_country => 'Kenya')``.
+
+    There is one optional parameter per filter column, ``p_`` and its name; null means all.  The filters reach the
+    result's own plan, so a stored result is read only where they allow.
+    """
+    rows = f"{name}_rows"
+    result.createOrReplaceTempView(rows)
+    parameters = ", ".join(f"p_{column} {result.schema[column].dataType.simpleString()} DEFAULT NULL" for column in filters)
+    wanted = " AND ".join(f"(p_{column} IS NULL OR {column} = p_{column})" for column in filters)
+    result.sparkSession.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURNS TABLE RETURN SELECT * FROM {rows} WHERE {wanted}")
