@@ -54,3 +54,18 @@ def test_small_blocks_sort_the_same(spark, monkeypatch):
 
 def test_empty_table(no_docs):
     assert rp.remove_repeated_passages(no_docs).count() == 0
+
+
+def test_passages_around_the_shortest_length(spark):
+    # One byte decides: a shared passage of 399 bytes stays, one of 400 goes, and the texts around them stay.
+    rng = random.Random(9)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+
+    short, long = letters(399), letters(400)
+    # The number of the text on both sides ends what two texts share.
+    rows = [(k, f"{letters(700)}{k}{passage}{k}{letters(300)}") for k, passage in enumerate((short, short, long, long))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_removed"], r["n_spans"]) for r in rp.remove_repeated_passages(docs).collect()}
+    assert got == {0: (0, 0), 1: (0, 0), 2: (400, 1), 3: (400, 1)}
