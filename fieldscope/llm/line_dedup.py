@@ -1,9 +1,9 @@
 """Line deduplication within a few edits, by a segment-partition join.
 
 A line is removed where the same line stood earlier in the corpus (by document id, then by place), or, from
-``min_chars`` characters on, one within ``edits`` edits of it.  Of two lines within k edits, the shorter one has a segment, when cut into k + 1 of them,
-that stands unchanged in the longer one at nearly the same place.  So every distinct line is indexed by its segments and
-looks up the few substrings that can match them, by length.  Lines that share a segment but are further apart, such as
+``min_chars`` characters on, one within ``edits`` edits of it.  Of two lines within k edits, the shorter one has a
+segment, when cut into k + 1 of them, that stands unchanged in the longer one at nearly the same place.  So every
+distinct line is indexed by its segments and looks up the few substrings that can match them, by length.  Lines that share a segment but are further apart, such as
 the variants of one sentence, are told apart by a sketch of their characters before they become a pair; the pairs left
 are verified with a banded bit-parallel edit distance.
 
@@ -99,26 +99,19 @@ def _keys(hashes: WindowHashes, starts: np.ndarray, lengths: np.ndarray, edits:
                 yield fits, mixed(own + (target[fits] * (edits + 1) + k).astype(np.uint64))
 
 
-# A sketch holds the parities of how often characters of 12 classes and pairs of 20 classes occur.
-_CHAR_CLASSES, _PAIR_CLASSES = 12, 20
+# A sketch holds the parities of how often characters occur, by the last five bits of their codes: in most alphabets
+# these tell every letter from the others.
+_SKETCH_BITS = 32
 
 
 def _sketches(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """One 32-bit sketch per line of joined lines."""
-    one, codes = np.uint64(1), codes.astype(np.uint64)
-    bits = one << mixed(codes) % np.uint64(_CHAR_CLASSES)
-    pairs = one << mixed(codes[:-1] << np.uint64(32) | codes[1:]) % np.uint64(_PAIR_CLASSES) + np.uint64(_CHAR_CLASSES)
-    pairs[starts[1:] - 1] = 0  # no pair reaches into the next line
-    bits[:-1] ^= pairs
-    return np.bitwise_xor.reduceat(bits, starts)
+    return np.bitwise_xor.reduceat(np.uint64(1) << codes.astype(np.uint64) % np.uint64(_SKETCH_BITS), starts)
 
 
 def _sketches_allow(edits: int) -> Column:
-    """False for lines further apart than ``edits``: an edit changes at most two characters' counts and four pairs'."""
-    apart = F.col("i.sketch").bitwiseXOR(F.col("p.sketch"))
-    chars = (1 << _CHAR_CLASSES) - 1
-    return (F.bit_count(apart.bitwiseAND(F.lit(chars))) <= 2 * edits) & (
-        F.bit_count(apart.bitwiseAND(F.lit(~chars))) <= 4 * edits)
+    """False for lines further apart than ``edits``: an edit changes the counts of at most two characters."""
+    return F.bit_count(F.col("i.sketch").bitwiseXOR(F.col("p.sketch"))) <= 2 * edits
 
 
 def _key_batches(edits: int, min_chars: int, probes: bool):

@@ -40,7 +40,7 @@ def test_sketches_never_rule_out_a_near_line():
         n = distance(a, b)
         codes = np.frombuffer((a + b).encode("utf-32-le"), "<u4")
         x, y = map(int, ld._sketches(codes, np.array([0, len(a)])))
-        assert ((x ^ y) & 0xFFF).bit_count() <= 2 * n and ((x ^ y) >> 12).bit_count() <= 4 * n
+        assert (x ^ y).bit_count() <= 2 * n
 
 
 def test_removes_lines_that_stood_earlier(spark):
