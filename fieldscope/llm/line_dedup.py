@@ -27,6 +27,9 @@ MAX_EDITS = 2
 # Shorter lines are compared as a whole: two edits can turn one short line into another that says something else.
 MIN_CHARS = 30
 DOCS_AT_ONCE = 500
+# Keys leave out 16 of their hash's bits, which makes them a quarter smaller when shuffled.  The 48 that stay keep lines
+# apart well enough for trillions of keys: a chance match costs one comparison, never a line.
+KEY_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
 
 
 def within_edits(a: str, b: str, k: int) -> bool:
@@ -96,7 +99,7 @@ def _keys(hashes: WindowHashes, starts: np.ndarray, lengths: np.ndarray, edits:
                 begin = place + shift
                 fits = np.flatnonzero((begin >= 0) & (begin + size <= lengths))
                 own = hashes.of(starts[fits] + begin[fits], size[fits])
-                yield fits, mixed(own + (target[fits] * (edits + 1) + k).astype(np.uint64))
+                yield fits, mixed(own + (target[fits] * (edits + 1) + k).astype(np.uint64)) & KEY_BITS
 
 
 # A sketch holds the parities of how often characters occur, by the last five bits of their codes: in most alphabets
