@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from . import rules
 from .functions.dates import as_date
 from .operators import calendar, cash, contracts, places, quality, targets, timesheets
-from .plans import board, capacity, catalog, customers, evaluations, finance, hindsight, journey, masons, nightly, officers, reviews, rosters, sales, scorecard, weekly
+from .plans import board, capacity, catalog, customers, dossier, evaluations, finance, hindsight, journey, masons, nightly, officers, reviews, rosters, sales, scorecard, weekly
 from .session import scratch_path
 from .sources import loader, stored
+from .sources.buckets import bucketed_by_contract
 from .sources.tables import Tables
 from .streaming import cash_stream, change_merge, pay_stream
 
 
-def _tables(spark: SparkSession, data_dir: str) -> Tables:
-    return Tables(spark, data_dir)
+def _tables(spark: SparkSession, data_dir: str, target_pool: targets.TargetPool | None = None) -> Tables:
+    return targets.with_target_pool(Tables(spark, data_dir), target_pool)
 
 
 def _published(df: DataFrame, name: str, data_dir: str) -> DataFrame:
@@ -310,8 +311,9 @@ def pending_evaluations(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_
     return board.pending_evaluations(_tables(spark, data_dir), as_date(as_of))
 
 
-def capacity_period(spark: SparkSession, data_dir: str, country=None, month=None, start=None, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
-    return scorecard.capacity_period(_tables(spark, data_dir), country, as_date(month), as_date(start), as_date(as_of))
+def capacity_period(spark: SparkSession, data_dir: str, country=None, month=None, start=None, as_of=rules.DEFAULT_AS_OF,
+                    target_pool: targets.TargetPool | None = None) -> DataFrame:
+    return scorecard.capacity_period(_tables(spark, data_dir, target_pool), country, as_date(month), as_date(start), as_date(as_of))
 
 
 def cso_performance_territory(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
@@ -334,21 +336,25 @@ def cso_standing(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF)
     return officers.cso_standing(_tables(spark, data_dir), as_date(as_of))
 
 
-def mason_weekly_roster(spark: SparkSession, data_dir: str, level=None, name=None, week_end=None, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
-    return rosters.mason_weekly_roster(_tables(spark, data_dir), level, name, as_date(week_end), as_date(as_of))
+def mason_weekly_roster(spark: SparkSession, data_dir: str, level=None, name=None, week_end=None, as_of=rules.DEFAULT_AS_OF,
+                        target_pool: targets.TargetPool | None = None) -> DataFrame:
+    return rosters.mason_weekly_roster(_tables(spark, data_dir, target_pool), level, name, as_date(week_end), as_date(as_of))
 
 
 def mason_period_roster(spark: SparkSession, data_dir: str, country=None, level: str = "country", name=None, start=None, end=None,
-                        weeks: str = "1234", as_of=rules.DEFAULT_AS_OF) -> DataFrame:
-    return rosters.mason_period_roster(_tables(spark, data_dir), country, level, name, as_date(start), as_date(end), weeks, as_date(as_of))
+                        weeks: str = "1234", as_of=rules.DEFAULT_AS_OF,
+                        target_pool: targets.TargetPool | None = None) -> DataFrame:
+    return rosters.mason_period_roster(_tables(spark, data_dir, target_pool), country, level, name, as_date(start), as_date(end), weeks, as_date(as_of))
 
 
-def capacity_weekly(spark: SparkSession, data_dir: str, country=None, month=None, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
-    return weekly.capacity_weekly(_tables(spark, data_dir), country, as_date(month), as_date(as_of))
+def capacity_weekly(spark: SparkSession, data_dir: str, country=None, month=None, as_of=rules.DEFAULT_AS_OF,
+                    target_pool: targets.TargetPool | None = None) -> DataFrame:
+    return weekly.capacity_weekly(_tables(spark, data_dir, target_pool), country, as_date(month), as_date(as_of))
 
 
-def focus_list(spark: SparkSession, data_dir: str, country=None, month=None, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
-    return weekly.focus_list(_tables(spark, data_dir), country, as_date(month), as_date(as_of))
+def focus_list(spark: SparkSession, data_dir: str, country=None, month=None, as_of=rules.DEFAULT_AS_OF,
+               target_pool: targets.TargetPool | None = None) -> DataFrame:
+    return weekly.focus_list(_tables(spark, data_dir, target_pool), country, as_date(month), as_date(as_of))
 
 
 def attainment_trend(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF, country=None) -> DataFrame:
@@ -454,3 +460,9 @@ PUBLISHED = {
     name: job for name, job in list(globals().items())
     if getattr(job, "__module__", None) == __name__ and not name.startswith("_") and name != "sql_catalog"
 }
+
+
+def contract_dossier(spark: SparkSession, data_dir: str, as_of=rules.DEFAULT_AS_OF) -> DataFrame:
+    """Store the tables that know contracts in buckets by contract id, and join them there."""
+    t = bucketed_by_contract(_tables(spark, data_dir), _work_dir(spark, "buckets", None, data_dir))
+    return dossier.contract_dossier(t, as_date(as_of))

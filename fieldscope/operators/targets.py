@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,6 +103,40 @@ def weekly_target_shares(t: Tables) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class TargetPool:
+    """Territories whose targets are put together from ``since`` on and shared out among ``recipients``."""
+
+    pool: Sequence[str]
+    recipients: Sequence[str]
+    shares: Sequence[float] = rules.DEFAULT_REALLOCATION_SHARES
+    since: _dt.date = rules.DEFAULT_REALLOCATION_SINCE
+
+    def __post_init__(self):
+        if len(self.recipients) != len(self.shares):
+            raise ValueError(f"{len(self.recipients)} recipients but {len(self.shares)} shares")
+
+
+def pooled_territory_targets(t: Tables, pooled: TargetPool) -> DataFrame:
+    """The territory target table with the pool's targets shared out; recipients lose targets of their own."""
+    tt = t.territory_targets
+    later = F.col("month") >= F.lit(pooled.since)
+    kept = tt.filter(~(later & F.col("territory").isin(*pooled.pool, *pooled.recipients)) | F.col("territory").isNull())
+    added = ("sqme_target", "build_target", "min_productive_masons")
+    together = tt.filter(later & F.col("territory").isin(*pooled.pool)).groupBy("month").agg(
+        *(F.sum(c).alias(c) for c in added), F.max("min_build_productivity").alias("min_build_productivity"),
+        *(F.min(c).alias(c) for c in ("district", "manager", "region")))
+    parts = F.array(*(F.struct(F.lit(name).alias("territory"), F.lit(float(share)).alias("share"))
+                      for name, share in zip(pooled.recipients, pooled.shares, strict=True)))
+    split = together.withColumn("n_territories", F.lit(len(pooled.recipients)).cast("long")).select("*", F.inline(parts))
+    return kept.unionByName(split.withColumns({c: F.col(c) * F.col("share") for c in added}).select(*tt.columns))
+
+
+def with_target_pool(t: Tables, pooled: TargetPool | None) -> Tables:
+    """The same tables with pooled targets, so that every scorecard and roster built on them follows the pool."""
+    return t if pooled is None else t.with_tables(territory_targets=pooled_territory_targets(t, pooled))
+
+
 def reallocate_targets(
     t: Tables,
     pool: Sequence[str] | None = None,
@@ -110,42 +145,10 @@ def reallocate_targets(
     since: _dt.date = rules.DEFAULT_REALLOCATION_SINCE,
 ) -> DataFrame:
     """From ``since``, pool two territories' targets and split them over recipients by fixed shares."""
-    cols = ["territory", "month", "district", "manager", "n_territories", "sqme_target", "build_target",
-            "min_productive_masons", "min_build_productivity"]
-    tt = t.territory_targets.select(*cols)
-    if not pool:
-        return tt
-    recipients = list(recipients or [])
-    if len(recipients) != len(shares):
-        raise ValueError(f"{len(recipients)} recipients but {len(shares)} shares")
-    involved = list(pool) + recipients
-    moved = (F.col("month") >= F.lit(since)) & F.col("territory").isin(*involved)
-    kept = tt.filter(~moved)
-    pooled = (
-        tt.filter((F.col("month") >= F.lit(since)) & F.col("territory").isin(*pool))
-        .groupBy("month")
-        .agg(
-            F.sum("sqme_target").alias("sqme_target"),
-            F.sum("build_target").alias("build_target"),
-            F.sum("min_productive_masons").alias("min_productive_masons"),
-            F.max("min_build_productivity").alias("min_build_productivity"),
-            F.min("district").alias("district"),
-            F.min("manager").alias("manager"),
-        )
-    )
-    share_rows = F.array(*[
-        F.struct(F.lit(name).alias("territory"), F.lit(float(share)).alias("share"))
-        for name, share in zip(recipients, shares, strict=True)
-    ])
-    split = pooled.select("*", F.inline(share_rows)).select(
-        "territory", "month", "district", "manager",
-        F.lit(len(recipients)).cast("long").alias("n_territories"),
-        (F.col("sqme_target") * F.col("share")).alias("sqme_target"),
-        (F.col("build_target") * F.col("share")).alias("build_target"),
-        (F.col("min_productive_masons") * F.col("share")).alias("min_productive_masons"),
-        "min_build_productivity",
-    )
-    return kept.unionByName(split)
+    pooled = TargetPool(pool, recipients or (), shares, since) if pool else None
+    return with_target_pool(t, pooled).territory_targets.select(
+        "territory", "month", "district", "manager", "n_territories", "sqme_target", "build_target",
+        "min_productive_masons", "min_build_productivity")
 
 
 def latest_territory_rows(t: Tables) -> DataFrame:
