@@ -19,8 +19,8 @@ from ..operators.places import UNASSIGNED, in_managed_units, with_place
 from ..operators.targets import hierarchy_bridge
 from ..operators.timesheets import approved_lines, timesheet_events
 from ..sources.tables import Tables, live_qa_checks
-from .scorecard import capacity_period, unit_bridge
-from .weekly import capacity_weekly
+from .scorecard import DEFAULT_MONTHS_BACK, capacity_period, scorecard_parts, unit_bridge
+from .weekly import weekly_rows
 
 TREND_WEEKS = 5
 # Builds a month that one mason is expected to finish.
@@ -35,15 +35,17 @@ def attainment_trend(t: Tables, as_of: _dt.date = rules.DEFAULT_AS_OF, country:
     requirement).  ``on_watch`` marks units with a triggered drop in masons or
     pay per mason that are not already in focus.
     """
-    jan = as_of.replace(month=1, day=1)
-    months = capacity_period(t, country, as_of.replace(day=1), jan, as_of, quarters=False).filter(
-        F.col("is_whole_month") & (F.col("month") >= F.lit(jan)))
+    jan, this_month = as_of.replace(month=1, day=1), as_of.replace(day=1)
+    # One scorecard serves both series; the weeks need some months before them even early in the year.
+    start = min(jan, dates.add_months(this_month, -DEFAULT_MONTHS_BACK))
+    parts = scorecard_parts(t, country, this_month, start, as_of, quarters=False)
+    months = parts["rows"].filter(F.col("is_whole_month") & (F.col("month") >= F.lit(jan)))
     month_rows = months.select(
         "country", "level", "name", F.lit("month").alias("series"), F.col("period_start"), "period_label",
         "sqme_built", "sqme_target", "pct_of_sqme_target", "contracts_built", "build_target", "pct_of_build_target",
         F.lit(False).alias("on_watch"),
     )
-    weekly = capacity_weekly(t, country, as_of.replace(day=1), as_of).filter(F.col("is_single_week") & F.col("is_complete_week"))
+    weekly = weekly_rows(t, parts, as_of).filter(F.col("is_single_week") & F.col("is_complete_week"))
     recent = Window.partitionBy("country", "level", "name").orderBy(F.col("week_start").desc())
     weekly = weekly.withColumn("_rk", F.row_number().over(recent)).filter(F.col("_rk") <= TREND_WEEKS)
     watch = (F.col("trig_masons") | F.col("trig_earnings")) & ~F.col("is_focus") & F.col("level").isin("territory", "branch")
