@@ -31,9 +31,23 @@ BATCH_ROWS = 256
 # Documents tokenized at once; bounds the memory of a task together with the length of its longest text.
 DOCS_AT_ONCE = 1000
 
+# What Arrow calls file systems that Hadoop knows by another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 MANIFEST = "part int, path string, n_docs long, n_tokens long, n_sequences long"
 
 
+def arrow_address(spark: SparkSession, folder: str) -> str:
+    """A folder's full address for Arrow.
+
+    A path without a scheme is one of Spark's default file system, which Arrow would take for the executor's own disk.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    scheme, _, rest = store.makeQualified(path).toUri().toString().partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
 class _SequenceWriter:
     """Packs ids into fixed-size-list batches of one Arrow file."""
 
@@ -114,8 +128,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     # The hash splits a hot id over several files and orders its rows.
     order = ["doc", F.xxhash64("text")]
     parts = chosen.repartitionByRange(*order).sortWithinPartitions(*order)
-    parts.mapInArrow(_write_part(tokenizer_path, f"{folder}/sequences", end_id, seq_len), MANIFEST).write.parquet(
-        f"{folder}/manifest")
+    files = arrow_address(docs.sparkSession, f"{folder}/sequences")
+    parts.mapInArrow(_write_part(tokenizer_path, files, end_id, seq_len), MANIFEST).write.parquet(f"{folder}/manifest")
     return read_manifest(docs.sparkSession, folder)
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyarrow import fs
 from tokenizers import Tokenizer
 
 from fieldscope.llm import bpe_text, token_files, word_codec
@@ -79,3 +80,9 @@ def test_empty_tables(no_docs, path, tmp_path):
     assert bpe_text.round_trip_digests(no_docs, path).count() == 0
     manifest = token_files.write_token_files(no_docs, f"file://{tmp_path}/store", path, end_id=2)
     assert token_files.token_checksums(manifest).count() == 0
+
+
+def test_folders_without_a_scheme_get_that_of_sparks_file_system(spark, tmp_path):
+    address = token_files.arrow_address(spark, f"{tmp_path}/a b")
+    assert address.startswith("file:")
+    assert fs.FileSystem.from_uri(address)[1] == f"{tmp_path}/a b"

@@ -1,6 +1,7 @@
 import math
 import random
 
+from fieldscope.llm import vector_search
 from fieldscope.llm.vector_search import top_k
 
 SCHEMA = "vec_id long, embedding array<float>, score string"
@@ -40,3 +41,23 @@ def test_fewer_candidates_than_asked(spark):
     assert search(spark, rows, 5) == {0: [(6, 196608), (5, 131072)], 5: [(6, 393216), (0, 131072)]}
     assert search(spark, rows[:1], 5) == {}
     assert search(spark, [], 5) == {}
+
+
+def test_distant_blocks_are_ruled_out_and_nothing_is_lost(spark, monkeypatch):
+    # Clusters far apart, in blocks of few rows that meet few others at once; a third of all vectors are copies.
+    for name, size in (("QUERIES_PER_BLOCK", 8), ("CANDIDATES_PER_BLOCK", 16), ("BLOCKS_TOGETHER", 3)):
+        monkeypatch.setattr(vector_search, name, size)
+    kept = []
+    every = vector_search._promising_pairs
+    monkeypatch.setattr(vector_search, "_promising_pairs", lambda q, c: kept.append((every(q, c).count(), q.count() * c.count())) or every(q, c))
+    rng = random.Random(9)
+    axes = [[9.0 * (a == b) for b in range(6)] for a in range(6)]
+    rows = [(i, axes[0] if i % 3 == 0 else [x + rng.random() for x in axes[i % 6]], "x") for i in range(900)]
+    assert search(spark, rows, 4) == plain_search(rows, 4)
+    [(left, all_pairs)] = kept
+    assert 0 < left < all_pairs / 2
+
+
+def test_repeated_ids_are_rows_of_their_own(spark):
+    rows = [(0, [1.0], "x"), (6, [2.0], "x"), (6, [3.0], "x")]
+    assert search(spark, rows, 5) == {0: [(6, 196608), (6, 131072)]}
