@@ -140,3 +140,19 @@ def test_journey_grid_counts_each_job_once_and_in_the_total(tables):
 def test_weekly_shares_of_a_month(tables):
     rows = targets.weekly_target_shares(tables(territory_targets=TARGETS)).orderBy("week_no").collect()
     assert [tuple(r) for r in rows] == [("North", SEP(1), week, 5.0, 100.0, 6.5, 130.0, 10.0) for week in (1, 2, 3, 4)]
+
+
+def test_branch_officers_sell_in_one_month_and_collect_in_another(tables):
+    here = {"country_c": "Uganda", "umudugudu_c": "u", "signed_by_employee_c": "o1", "customer_signed_date_c": dt.date(2026, 8, 5)}
+    t = tables(
+        locations=[{"id": "u", "name": "u", "country_c": "Uganda", "branch_c": "Lake", "district_c": "Shore"}],
+        staff=[{"id": "o1", "name": "Made Up", "country_c": "Uganda", "employee_status_c": "Active"}],
+        contracts=[contract("at three quarters", **here, seventyfive_payment_made_c=SEP(3)),
+                   contract("paid before it was signed", **here, date_50_of_total_payment_is_made_c=dt.date(2026, 7, 1)),
+                   contract("free", **{**here, "total_payment_amount_c": 0.0}, date_100_of_total_payment_is_made_c=SEP(3)),
+                   contract("lost", **here) | {"stage_name": "Closed Lost"},
+                   contract("second phase", **here) | {"phase_c": "2"}])
+    got = {r["month"]: (r["contracts_sold"], r["sqme_sold"], r["contracts_collected"], r["sqme_collected"])
+           for r in officers.cso_performance_branch(t, AS_OF).collect()}
+    # Later phases add area but are no contracts of their own; free work counts as neither.
+    assert got == {dt.date(2026, 8, 1): (2, 60.0, 0, 0.0), SEP(1): (0, 0.0, 1, 20.0)}
