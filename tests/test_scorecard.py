@@ -101,3 +101,27 @@ def test_weekly_four_week_sums_cross_month_ends(spark, sf_tiny):
             assert r["weeks_4w"] == min(i + 1, 4)
             prev = series[max(i - 7, 0):max(i - 3, 0)]
             assert (r["built_prev_4w"] or 0) == sum(x["contracts_built"] for x in prev)
+
+
+def test_facts_of_people_are_tallied_where_they_meet(spark):
+    day = dt.date(2026, 9, 2)
+    schema = ("country string, unit string, wk_month date, week_no int, kind string, product string, person_id string, is_job boolean, "
+              "flag int, d date, sqme double, amount double")
+
+    def fact(kind, person, job, flag, d, amount):
+        return "Kenya", "Febi", dt.date(2026, 9, 1), 1, kind, None, person, job, flag, d, 2.0, amount
+
+    personal = spark.createDataFrame(
+        [fact("built", "m1", True, 1, day, 5.0), fact("built", "m1", True, 0, dt.date(2026, 9, 3), 7.0),
+         fact("built", None, True, None, day, 1.0), fact("pay", "m1", False, None, day, 40.0), fact("pay", "m2", False, None, day, 30.0)], schema)
+    impersonal = spark.createDataFrame([fact("cash", None, False, None, day, float(n)) for n in range(5)], schema)
+    tallies = scorecard.fact_tallies(personal, impersonal, day)
+    got = {(r["kind"], r["person_id"]): (r["jobs"], r["jobs_good"], r["jobs_bad"], r["jobs_today"], r["sqme"], r["amount"])
+           for r in tallies.collect()}
+    assert got == {
+        ("built", "m1"): (2, 1, 1, 1, 4.0, 12.0), ("built", None): (1, 0, 0, 1, 2.0, 1.0), ("pay", "m1"): (0, 0, 0, 0, 2.0, 40.0),
+        ("pay", "m2"): (0, 0, 0, 0, 2.0, 30.0), ("cash", None): (0, 0, 0, 0, 10.0, 10.0)}
+    # Tasks that read facts of people keep no table of them: only cash and the backlog are counted before their shuffle.
+    plan = scorecard.fact_tallies(personal, personal.limit(0), day)._jdf.queryExecution().executedPlan().toString()
+    below = plan.split("REPARTITION_BY_COL")[1].split("Exchange")[0]
+    assert "HashAggregate" in plan.split("REPARTITION_BY_COL")[0] and "HashAggregate" not in below
