@@ -74,3 +74,30 @@ def test_odd_rows_stay(docs, rows, no_docs):
     assert got.columns == docs.columns
     assert Counter(r["doc_id"] for r in got.collect()) == Counter(r[0] for r in rows)
     assert ld.dedup_lines(no_docs).count() == 0
+
+
+def test_sketches_of_neighbours_never_rule_out_a_near_line():
+    rng = random.Random(10)
+    for _ in range(3000):
+        a, k = corpus.sentence(rng, 8), rng.randint(0, 3)
+        b = edited(rng, a, k)
+        codes = np.frombuffer((a + b).encode("utf-32-le"), "<u4")
+        x, y = map(int, ld._pair_sketches(codes, np.array([0, len(a)])))
+        assert (x ^ y).bit_count() <= 4 * distance(a, b)
+
+
+def test_few_variants_of_a_sentence_become_pairs(spark):
+    rng = random.Random(11)
+    # Made up for the test: one sentence in which the last words have the same letters in another order.
+    start = corpus.sentence(rng, 12)
+    variants = [f"{start} {''.join(rng.sample('abcdefghijklmnop', 16))}" for _ in range(60)]
+    texts = spark.createDataFrame([(line,) for line in variants], "text string")
+    assert ld._candidates(texts, 2, 30).count() < 60 * 59 / 2 / 10
+
+
+def test_lines_are_cut_from_more_documents_than_a_part_holds(spark):
+    rng = random.Random(12)
+    lines = [corpus.sentence(rng, 9) for _ in range(2 * ld.DOCS_AT_ONCE)]
+    rows = [(k, f"{line}\n{lines[0]}", None, None, None) for k, line in enumerate(lines)]
+    got = ld.dedup_lines(corpus.frame(spark, rows).coalesce(1))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == dict(enumerate(lines))
