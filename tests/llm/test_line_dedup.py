@@ -101,3 +101,21 @@ def test_lines_are_cut_from_more_documents_than_a_part_holds(spark):
     rows = [(k, f"{line}\n{lines[0]}", None, None, None) for k, line in enumerate(lines)]
     got = ld.dedup_lines(corpus.frame(spark, rows).coalesce(1))
     assert {r["doc_id"]: r["text"] for r in got.collect()} == dict(enumerate(lines))
+
+
+def test_segments_are_not_looked_up_again_as_substrings(spark):
+    rng = random.Random(12)
+    texts = spark.createDataFrame([("\n".join(corpus.sentence(rng, 12) for _ in range(20)),)], "text string")
+    index, probes = ({(r["key"], r["line"]) for r in texts.mapInArrow(ld._key_batches(2, 30, p), ld._KEY).collect()}
+                     for p in (False, True))
+    assert len(index) == 20 * 3 and len(probes) == 20 * 9 and not index & probes
+
+
+def test_the_index_is_shuffled_once(spark):
+    rng = random.Random(12)
+    lines = [corpus.sentence(rng, 12) for _ in range(20)]
+    near = [line[:-1] + "é" for line in lines] + [line[:9] + line[10:] for line in lines]
+    texts = spark.createDataFrame([(line,) for line in lines + near], "text string")
+    found = ld._candidates(texts, 2, 30)
+    assert len(found.collect()) == 3 * 20
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
