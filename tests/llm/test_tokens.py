@@ -27,7 +27,7 @@ def ids_of(tokenizer, text):
 
 def test_word_table_encodes_like_the_tokenizer(path, tokenizer):
     rng = random.Random(3)
-    parts = [" ", " ", "\n", "\t", "a", "Bc", "1", ".", ",", "'s", "<|endoftext|>", "é", "\x1c", "😀", " ", "²"]
+    parts = [" ", " ", "\n", "\t", "a", "Bc", "1", ".", ",", "'s", "<|endoftext|>", "é", "\x1c", "\0", "😀", " ", "²"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(5000)]
     got = word_codec.WordTable(path).encode(texts)
     assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [ids_of(tokenizer, t) for t in texts]
