@@ -2,7 +2,7 @@
 
 from fieldscope.operators.places import location_ancestry
 from fieldscope.sources import schemas
-from fieldscope.sources.tables import Tables
+from fieldscope.sources.tables import Tables, distinct_copies
 
 
 def _walk(parents, start):
@@ -32,3 +32,13 @@ def test_ancestry_matches_walk(spark, sf_tiny):
     assert got["X1"] == ("X3", 2, False, False)
     assert got["D"] == ("D", 0, True, False)
     assert got["L1"][3] and got["S"][3]
+
+
+def test_copies_of_lines_are_dropped_where_they_meet(spark):
+    lines = spark.createDataFrame([("a", 1, "x"), ("b", 1, "y"), ("a", 1, "z"), (None, 2, "x"), (None, 2, "y"), (None, 3, "x")],
+                                  "id string, mason_id int, other string")
+    kept = distinct_copies(lines, ["mason_id"])
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([("a", 1), ("b", 1), (None, 2), (None, 3)], key=str)
+    # Tasks that read lines keep no table of them: there is one shuffle, and nothing is counted before it.
+    plan = kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan.split("Exchange")[1]
